@@ -32,3 +32,30 @@ def clamped_features_sql() -> str:
 def snapshot_sql() -> str:
     return (f"WITH features AS ({statement('default_loan_features')}) "
             + statement("latest_features_snapshot"))
+
+
+def parsed_requests_sql() -> str:
+    return statement("parsed_requests")
+
+
+def _with_snapshot() -> str:
+    return (f"WITH features AS ({statement('default_loan_features')}), "
+            f"snap AS ({statement('latest_features_snapshot')}), "
+            f"parsed AS ({statement('parsed_requests')}) ")
+
+
+def lookup_features_sql() -> str:
+    return _with_snapshot() + """
+SELECT p.request_id, p.pos, p.id,
+       CASE WHEN s.id IS NULL THEN CAST([] AS DOUBLE[])
+            ELSE [s.age, s.years_on_the_job, s.nb_previous_loans,
+                  s.avg_amount_loans_previous, s.flag_own_car] END AS features
+FROM parsed p LEFT JOIN snap s ON p.id = s.id
+WHERE p.endpoint = 'get_features' AND p.valid AND p.pos IS NOT NULL"""
+
+
+def unknown_requested_ids_sql() -> str:
+    return _with_snapshot() + """
+SELECT p.request_id, p.endpoint, p.pos, p.id
+FROM parsed p
+WHERE p.valid AND p.pos IS NOT NULL AND p.id NOT IN (SELECT id FROM snap)"""
