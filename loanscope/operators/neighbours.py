@@ -1,21 +1,18 @@
 """Nearest same-class neighbours by unscaled Euclidean distance.
 
-Exact search without comparing all pairs:
-
-1. rows of each class are ranked along the feature with the widest spread
-   (the two-level running count keeps a class out of a single task) and
-   cut into *slabs* of ``slab_rows`` consecutive rows;
-2. every row is compared with the rows of its own slab; its k-th nearest
-   distance there, ``r``, bounds its true k-th nearest distance;
-3. any true neighbour lies within ``r`` on the slab axis, so each row is
-   compared once more with the rows of every slab whose axis range meets
-   ``[x - r, x + r]``, and the k nearest by (distance, neighbour key) are
-   kept. The result is exact whatever the data; only the amount of work
-   depends on how much the axis separates the rows.
-
-Only slab bounds (one pair of numbers per slab) reach the driver; their
-number is capped by growing the slabs. The approximate search stops after
-step 2, using two slab grids offset by half a slab.
+Exact search without comparing all pairs: each class is cut into compact
+cells (leaves of a k-d tree built from a bounded sample); a row's k-th
+nearest distance within its own cell bounds its true one, and the row is
+then compared with the rows of every cell whose bounding box lies within
+that bound. The result is exact whatever the data; only the amount of work
+depends on how well the cells separate the rows. Only the tree and one
+bounding box per cell reach the tasks; their number is capped by growing
+the cells.
+
+The approximate search ranks each class along its widest feature, cuts it
+into slabs of consecutive rows and keeps the nearest rows within a row's
+slab, using two slab grids offset by half a slab. It compares each row
+with at most two slabs, so its cost is linear in the rows.
 """
 
 from __future__ import annotations
@@ -29,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from loanscope.operators.kdtree import MAX_SAMPLE, KDTree
 from loanscope.operators.scan import running_totals
 
 SLAB_ROWS = 256
@@ -101,55 +99,101 @@ def _prepare(df: DataFrame, key: str, label: str, cols: list[str]):
 
 
 def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: int = 5,
-                     slab_rows: int = SLAB_ROWS) -> DataFrame:
+                     leaf_rows: int = SLAB_ROWS, seed: int = 7) -> DataFrame:
     """row_key, rank (1..k), neighbour_key, distance for every row of ``df``.
 
     Neighbours are other rows of the same ``label``; ties go to the smaller
     neighbour key. Each class needs more than ``k`` rows.
+
+    Cells are the leaves of a k-d tree per class (see
+    :mod:`loanscope.operators.kdtree`). A row's k-th nearest distance among
+    up to ``leaf_rows`` rows of its own leaf bounds its true one; the row is
+    then compared with every row of every leaf whose bounding box lies
+    within that bound, so the result is exact.
     """
-    rows, counts, axis, ranked = _prepare(df, key, label, cols)
+    rows = df.select(key, label, *[F.col(c).cast("double").alias(c) for c in cols])
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     too_small = {c: n for c, n in counts.items() if n <= k}
     if too_small:
         raise ValueError(f"classes need more than {k} rows for {k} neighbours: {too_small}")
-    size = _slab_size(counts, max(slab_rows, k + 1))
-    slabbed = _slabbed(ranked, key, label, axis, counts, size).persist()
-
-    first = _top_k(_pairs_within_slabs(slabbed, key, label, cols), k)
-    radius = first.groupBy("row_key").agg(F.max("distance").alias("radius"))
-
-    bounds = (slabbed.groupBy(label, "__slab")
-              .agg(F.min(axis).alias("lo"), F.max(axis).alias("hi")).collect())
-    per_class: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for c in counts:
-        mine = sorted((r["__slab"], r["lo"], r["hi"]) for r in bounds if r[label] == c)
-        per_class[c] = (np.array([m[1] for m in mine]), np.array([m[2] for m in mine]))
+    leaf_rows = max(leaf_rows, k + 1, math.ceil(max(counts.values()) / MAX_SLABS_PER_CLASS))
+
+    trees: dict[int, KDTree] = {}
+    for c, n in counts.items():
+        fraction = min(1.0, MAX_SAMPLE / n)
+        sample = rows.where(F.col(label) == c)
+        if fraction < 1.0:
+            sample = sample.sample(fraction=fraction, seed=seed)
+        pts = np.array([[r[x] for x in cols] for r in sample.select(*cols).collect()],
+                       dtype=np.float64).reshape(-1, len(cols))
+        trees[c] = KDTree(pts, max(2, int(leaf_rows * fraction)))
 
     @pandas_udf("long")
-    def first_slab(cls: pd.Series, low: pd.Series) -> pd.Series:
+    def leaf_of(cls: pd.Series, *feats: pd.Series) -> pd.Series:
+        x = np.column_stack([f.to_numpy(dtype=np.float64) for f in feats])
         out = np.empty(len(cls), dtype=np.int64)
-        for c in cls.unique():
-            m = (cls == c).to_numpy()
-            out[m] = np.searchsorted(per_class[int(c)][1], low[m].to_numpy(), side="left")
+        labels = cls.to_numpy()
+        for c in np.unique(labels):
+            m = labels == c
+            out[m] = trees[int(c)].route(x[m])
         return pd.Series(out)
 
-    @pandas_udf("long")
-    def last_slab(cls: pd.Series, high: pd.Series) -> pd.Series:
-        out = np.empty(len(cls), dtype=np.int64)
-        for c in cls.unique():
-            m = (cls == c).to_numpy()
-            out[m] = np.searchsorted(per_class[int(c)][0], high[m].to_numpy(), side="right") - 1
-        return pd.Series(out)
-
-    probes = (slabbed.join(radius, slabbed[key] == radius["row_key"])
-              .select(key, label, *cols,
-                      first_slab(F.col(label), F.col(axis) - F.col("radius")).alias("__lo"),
-                      last_slab(F.col(label), F.col(axis) + F.col("radius")).alias("__hi")))
-    probes = probes.select(key, label, *cols,
-                           F.explode(F.sequence("__lo", "__hi")).alias("__slab")).alias("a")
-    b = slabbed.alias("b")
-    pairs = probes.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
-                        & (F.col("a.__slab") == F.col("b.__slab"))
-                        & (F.col(f"a.{key}") != F.col(f"b.{key}")))
+    routed = rows.withColumn("__leaf", leaf_of(F.col(label), *[F.col(c) for c in cols]))
+    routed = routed.persist()
+    leaf_stats = routed.groupBy(label, "__leaf").agg(
+        F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in cols],
+        *[F.max(c).alias(f"hi_{c}") for c in cols]).collect()
+    chunks: dict[tuple[int, int], int] = {}
+    for c, tree in trees.items():
+        lo = np.full((tree.n_leaves, len(cols)), np.inf)
+        hi = np.full((tree.n_leaves, len(cols)), -np.inf)
+        for r in leaf_stats:
+            if r[label] == c:
+                lo[r["__leaf"]] = [r[f"lo_{x}"] for x in cols]
+                hi[r["__leaf"]] = [r[f"hi_{x}"] for x in cols]
+                chunks[(c, r["__leaf"])] = max(1, r["n"] // leaf_rows)
+        tree.set_leaf_boxes(lo, hi)
+
+    n_chunks = F.create_map(*[x for (c, leaf), m in chunks.items()
+                              for x in (F.lit((int(c) << 32) + int(leaf)), F.lit(m))])
+    cell = F.shiftleft(F.col(label).cast("bigint"), 32) + F.col("__leaf")
+    chunked = routed.withColumn("__chunk", F.pmod(F.xxhash64(F.col(key)), n_chunks[cell]))
+    a, b = chunked.alias("a"), chunked.alias("b")
+    local = a.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
+                   & (F.col("a.__leaf") == F.col("b.__leaf"))
+                   & (F.col("a.__chunk") == F.col("b.__chunk"))
+                   & (F.col(f"a.{key}") != F.col(f"b.{key}")))
+    local = local.select(F.col(f"a.{key}").alias("row_key"),
+                         F.col(f"b.{key}").alias("neighbour_key"),
+                         _distance(cols, "a", "b").alias("distance"))
+    bound = (_top_k(local, k).groupBy("row_key")
+             .agg(F.max("distance").alias("__r"), F.count(F.lit(1)).alias("__n")))
+    probes = routed.join(bound, routed[key] == bound["row_key"], "left").select(
+        key, label, *cols,
+        F.when(F.col("__n") >= k, F.col("__r")).otherwise(F.lit(math.inf)).alias("__radius"))
+
+    @pandas_udf("array<long>")
+    def leaves_in_reach(cls: pd.Series, radius: pd.Series, *feats: pd.Series) -> pd.Series:
+        x = np.column_stack([f.to_numpy(dtype=np.float64) for f in feats])
+        r = radius.to_numpy(dtype=np.float64)
+        labels = cls.to_numpy()
+        result = [None] * len(cls)
+        for c in np.unique(labels):
+            idx = np.nonzero(labels == c)[0]
+            rows_, leaves = trees[int(c)].ball_leaves(x[idx], r[idx])
+            order = np.argsort(rows_, kind="stable")
+            rows_, leaves = rows_[order], leaves[order]
+            cuts = np.searchsorted(rows_, np.arange(len(idx) + 1))
+            for j, i in enumerate(idx):
+                result[i] = leaves[cuts[j]:cuts[j + 1]].tolist()
+        return pd.Series(result)
+
+    reach = probes.select(key, label, *cols, F.explode(leaves_in_reach(
+        F.col(label), F.col("__radius"), *[F.col(c) for c in cols])).alias("__leaf")).alias("a")
+    b = routed.alias("b")
+    pairs = reach.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
+                       & (F.col("a.__leaf") == F.col("b.__leaf"))
+                       & (F.col(f"a.{key}") != F.col(f"b.{key}")))
     pairs = pairs.select(F.col(f"a.{key}").alias("row_key"),
                          F.col(f"b.{key}").alias("neighbour_key"),
                          _distance(cols, "a", "b").alias("distance"))
