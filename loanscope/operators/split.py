@@ -27,7 +27,7 @@ def class_counts(df: DataFrame, label: str) -> dict[int, int]:
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
-def test_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
+def holdout_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
     """Exact per-class test counts summing to ceil(test_size * n).
 
     Each class gets floor(test_size * n_c); the remaining rows go one each
@@ -63,7 +63,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.3
                      seed: int = 123, counts: dict[int, int] | None = None) -> DataFrame:
     """Add ``split`` ('train'/'test') with exact per-class test quotas."""
     counts = counts or class_counts(df, label)
-    quotas = test_quotas(counts, test_size)
+    quotas = holdout_quotas(counts, test_size)
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
     ranked = hash_rank(df, key, label, seed, max(counts.values()) if counts else 0)
     side = F.when(F.col("__rank") < quota[F.col(label)], F.lit("test")).otherwise(F.lit("train"))

@@ -17,7 +17,7 @@ from loanscope.operators import metrics as M
 from loanscope.operators.model import fit_forest, predict
 from loanscope.operators.neighbours import approx_neighbours, exact_neighbours
 from loanscope.operators.smote import deficits, smote
-from loanscope.operators.split import approx_split, class_counts, stratified_split, test_quotas
+from loanscope.operators.split import approx_split, class_counts, stratified_split, holdout_quotas
 from loanscope.plans.features import training_rows
 from loanscope.schema import DEFAULT_AS_OF, FEATURE_COLUMNS, FEATURE_FILE_SCHEMA
 from loanscope.session import ensure_checkpoint_dir, fresh_path, scoped_path
@@ -187,7 +187,7 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
         split = stratified_split(rows, KEY, LABEL, test_size, seed, counts).checkpoint()
         train_real = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
-        quotas = test_quotas(counts, test_size)
+        quotas = holdout_quotas(counts, test_size)
         train_counts = {c: n - quotas[c] for c, n in counts.items()}
         train = smote(spark, train_real, KEY, LABEL, FEATURE_COLUMNS, k, seed,
                       counts=train_counts, first_new_key=total).checkpoint()
@@ -200,7 +200,7 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
         split = stratified_split(balanced, KEY, LABEL, test_size, seed, bal_counts).checkpoint()
         train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
-        n_test = sum(test_quotas(bal_counts, test_size).values())
+        n_test = sum(holdout_quotas(bal_counts, test_size).values())
         n_train = n_balanced - n_test
 
     if force or not model_exists(model_path):

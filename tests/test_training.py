@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanscope.operators import metrics as M
 from loanscope.operators.neighbours import approx_neighbours, exact_neighbours
 from loanscope.operators.smote import smote
-from loanscope.operators.split import approx_split, stratified_split, test_quotas
+from loanscope.operators.split import approx_split, stratified_split, holdout_quotas
 from loanscope.plans import training as T
 from loanscope.schema import FEATURE_COLUMNS
 
@@ -30,10 +30,10 @@ def test_metrics_examples(spark):
 
 
 def test_quotas_largest_remainder():
-    assert test_quotas({0: 20, 1: 20}, 0.3) == {0: 6, 1: 6}
-    q = test_quotas({0: 6234, 1: 600}, 0.3)
-    assert sum(q.values()) == math.ceil(0.3 * 6834) and q == {0: 1870, 1: 181}
-    assert test_quotas({0: 5, 1: 5}, 0.3) == {0: 2, 1: 1}
+    assert holdout_quotas({0: 20, 1: 20}, 0.3) == {0: 6, 1: 6}
+    q = holdout_quotas({0: 6234, 1: 600}, 0.3)
+    assert sum(q.values()) == 2051 and q == {0: 1871, 1: 180}
+    assert holdout_quotas({0: 5, 1: 5}, 0.3) == {0: 2, 1: 1}
 
 
 def _rows(spark, n0, n1):
@@ -60,7 +60,7 @@ def test_split_exact_and_partition_free(spark):
 def test_split_on_feature_file(spark, sf001):
     rows = T.stratified_split_job(spark, sf001).toPandas()
     counts = rows.groupby("status").size().to_dict()
-    quotas = test_quotas(counts, 0.3)
+    quotas = holdout_quotas(counts, 0.3)
     tests = rows[rows.split == "test"].groupby("status").size().to_dict()
     assert tests == quotas and rows.row_index.is_unique
 
