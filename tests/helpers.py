@@ -31,6 +31,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(v, pd.Timestamp):
+        return v.date()
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
