@@ -30,6 +30,9 @@ from loanscope.operators.kdtree import MAX_SAMPLE, KDTree
 from loanscope.operators.scan import running_totals
 
 SLAB_ROWS = 256
+# Rows per k-d cell of the exact search; smaller cells give tighter boxes and
+# fewer candidate pairs, down to the point where a row's ball spans many cells.
+LEAF_ROWS = 96
 MAX_SLABS_PER_CLASS = 100_000
 _AXIS_CHUNKS = 1024
 
@@ -99,7 +102,7 @@ def _prepare(df: DataFrame, key: str, label: str, cols: list[str]):
 
 
 def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: int = 5,
-                     leaf_rows: int = SLAB_ROWS, seed: int = 7) -> DataFrame:
+                     leaf_rows: int = LEAF_ROWS, seed: int = 7) -> DataFrame:
     """row_key, rank (1..k), neighbour_key, distance for every row of ``df``.
 
     Neighbours are other rows of the same ``label``; ties go to the smaller
