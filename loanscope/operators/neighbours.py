@@ -26,9 +26,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from pyspark import cloudpickle
+
+from loanscope.operators import kdtree
 from loanscope.operators.kdtree import MAX_SAMPLE, KDTree
 from loanscope.operators.scan import running_totals
 
+# The cell search runs inside Python workers; ship the tree code with the
+# tasks so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(kdtree)
+
 SLAB_ROWS = 256
 # Rows per k-d cell of the exact search; smaller cells give tighter boxes and
 # fewer candidate pairs, down to the point where a row's ball spans many cells.
@@ -143,10 +150,10 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
 
     routed = rows.withColumn("__leaf", leaf_of(F.col(label), *[F.col(c) for c in cols]))
     routed = routed.persist()
-    leaf_stats = routed.groupBy(label, "__leaf").agg(
+    leaf_table = routed.groupBy(label, "__leaf").agg(
         F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in cols],
-        *[F.max(c).alias(f"hi_{c}") for c in cols]).collect()
-    chunks: dict[tuple[int, int], int] = {}
+        *[F.max(c).alias(f"hi_{c}") for c in cols]).persist()
+    leaf_stats = leaf_table.collect()
     for c, tree in trees.items():
         lo = np.full((tree.n_leaves, len(cols)), np.inf)
         hi = np.full((tree.n_leaves, len(cols)), -np.inf)
@@ -154,13 +161,15 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
             if r[label] == c:
                 lo[r["__leaf"]] = [r[f"lo_{x}"] for x in cols]
                 hi[r["__leaf"]] = [r[f"hi_{x}"] for x in cols]
-                chunks[(c, r["__leaf"])] = max(1, r["n"] // leaf_rows)
         tree.set_leaf_boxes(lo, hi)
 
-    n_chunks = F.create_map(*[x for (c, leaf), m in chunks.items()
-                              for x in (F.lit((int(c) << 32) + int(leaf)), F.lit(m))])
-    cell = F.shiftleft(F.col(label).cast("bigint"), 32) + F.col("__leaf")
-    chunked = routed.withColumn("__chunk", F.pmod(F.xxhash64(F.col(key)), n_chunks[cell]))
+    # Cells hold about leaf_rows rows; a cell of many equal points is cut into
+    # hash chunks so the pairs that bound the radius stay few per row.
+    n_chunks = leaf_table.select(label, "__leaf", F.greatest(
+        F.lit(1), F.floor(F.col("n") / F.lit(leaf_rows))).alias("__m"))
+    chunked = (routed.join(n_chunks, [label, "__leaf"])
+               .withColumn("__chunk", F.pmod(F.xxhash64(F.col(key)), F.col("__m")))
+               .drop("__m"))
     a, b = chunked.alias("a"), chunked.alias("b")
     local = a.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
                    & (F.col("a.__leaf") == F.col("b.__leaf"))

@@ -180,7 +180,10 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
     ``force``.
     """
     ensure_checkpoint_dir(spark)
-    rows = rows.select(KEY, *FEATURE_COLUMNS, LABEL)
+    # The rows feed several small driver-side steps (class counts, the
+    # neighbour tree's sample, cell boxes); cut the lineage once so the
+    # feature job behind them runs once.
+    rows = rows.select(KEY, *FEATURE_COLUMNS, LABEL).checkpoint()
     counts = class_counts(rows, LABEL)
     total = sum(counts.values())
     if split_first:
