@@ -23,24 +23,24 @@ def with_file_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
 
     ``df`` must come straight from a Parquet scan. Files are taken in path
     order; the position inside a file comes from the reader's row-index
-    metadata, so no step needs the rows in one task. Only one count per
-    file reaches the driver.
+    metadata, so no step needs the rows in one task. One count per file
+    reaches the driver, and the per-file offsets (one row per listed file,
+    a size the driver already holds) are broadcast back.
     """
     tagged = df.select("*", F.col("_metadata.file_path").alias("__file"),
                        F.col("_metadata.row_index").alias("__pos"))
-    files = sorted(df.inputFiles())
-    if len(files) <= 1:
+    if len(df.inputFiles()) <= 1:
         return tagged.withColumn(name, F.col("__pos")).drop("__file", "__pos")
     counts = sorted((r["__file"], r["n"]) for r in
                     tagged.groupBy("__file").agg(F.count(F.lit(1)).alias("n")).collect())
-    starts, total = {}, 0
+    starts, total = [], 0
     for path, n in counts:
-        starts[path] = total
+        starts.append((path, total))
         total += n
-    start_map = F.create_map(*[x for path, s in starts.items()
-                               for x in (F.lit(path), F.lit(s).cast("bigint"))])
-    return (tagged.withColumn(name, start_map[F.col("__file")] + F.col("__pos"))
-            .drop("__file", "__pos"))
+    offsets = df.sparkSession.createDataFrame(starts, "__file string, __start long")
+    return (tagged.join(F.broadcast(offsets), "__file")
+            .withColumn(name, F.col("__start") + F.col("__pos"))
+            .drop("__file", "__pos", "__start"))
 
 
 def read_loan_history(spark: SparkSession, path: str, row_index: bool = False) -> DataFrame:
