@@ -206,7 +206,7 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
         n_test = sum(holdout_quotas(bal_counts, test_size).values())
         n_train = n_balanced - n_test
 
-    if force or not model_exists(model_path):
+    if force or not model_exists(spark, model_path):
         model = fit_forest(train, FEATURE_COLUMNS, LABEL, seed)
         save_model(model, model_path)
     model = load_model(model_path)
@@ -242,9 +242,9 @@ def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = Non
     An explicit ``model_path`` that holds no model raises FileNotFoundError.
     """
     if model_path:
-        return load_model(model_path)
+        return load_model(model_path, spark)
     path = default_model_path(spark, data_dir)
-    if not model_exists(path):
+    if not model_exists(spark, path):
         train_and_evaluate(spark, data_dir, path).collect()
     return load_model(path)
 

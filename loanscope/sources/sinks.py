@@ -34,8 +34,10 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
     """Load a saved model; a missing one raises FileNotFoundError."""
+    if spark is not None and not model_exists(spark, path):
+        raise FileNotFoundError(f"Model {path} does not exist.")
     try:
         return PipelineModel.load(path)
     except Exception as err:
@@ -45,9 +47,6 @@ def load_model(path: str) -> PipelineModel:
         raise
 
 
-def model_exists(path: str) -> bool:
-    try:
-        load_model(path)
-        return True
-    except FileNotFoundError:
-        return False
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model sits at ``path`` (its metadata folder is readable)."""
+    return table_exists(spark, f"{path.rstrip('/')}/metadata", fmt="text")
