@@ -92,13 +92,19 @@ def history_order_keys(loan_date: Column, loan_id: Column, profile: str) -> dict
 def loan_features(loans: DataFrame, profile: str = "default",
                   as_of: str | Column | None = None,
                   keep: list[str] | None = None,
-                  tie_cols: list[str] | None = None) -> DataFrame:
+                  tie_cols: list[str] | None = None,
+                  history_totals: DataFrame | None = None) -> DataFrame:
     """Derive the five features of every loan row; one output row per input row.
 
     ``loans`` needs loan_id, id, flag_own_car, status, the three date columns
     (text or date) and loan_amount. ``keep`` names extra input columns to
     carry through; ``tie_cols`` breaks ties beyond loan_id (for example the
     source line of a CSV row) so the order is total.
+
+    ``history_totals`` (default profile) continues earlier histories: one
+    row per id with ``n_dated``, ``n_amount`` and ``sum_amount`` of loans
+    that all sort before the given rows; the running features then count
+    those loans too.
     """
     _check_profile(profile)
     keep = list(keep or [])
@@ -131,6 +137,15 @@ def loan_features(loans: DataFrame, profile: str = "default",
     if profile == "default":
         grouped = base.where(F.col("id").isNotNull()).withColumn("__g", F.col("id"))
         scanned = running_totals(grouped, ["__g"], ["__day", "__chunk"], order, measures)
+        if history_totals is not None:
+            prior = history_totals.select(F.col("id").alias("__g"), *[
+                F.col(c).alias(f"__base_{c}") for c in ("n_dated", "n_amount", "sum_amount")])
+            scanned = scanned.join(prior, "__g", "left").withColumns({
+                "__n_dated": F.col("__n_dated") + F.coalesce("__base_n_dated", F.lit(0)),
+                "__n_amount": F.col("__n_amount") + F.coalesce("__base_n_amount", F.lit(0)),
+                "__sum_amount": F.col("__sum_amount")
+                + F.coalesce("__base_sum_amount", F.lit(0.0)),
+            }).drop("__base_n_dated", "__base_n_amount", "__base_sum_amount")
         nb = F.when(F.col("__date").isNotNull(), F.col("__n_dated") - 1)
         orphans = base.where(F.col("id").isNull()).select(
             *base.columns, *[F.lit(None).cast("bigint" if n != "__sum_amount" else "double")

@@ -98,9 +98,9 @@ def test_feature_stream_revises_rows(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-feat-")
     src = os.path.join(work, "in")
     _drop_files(loans(spark, sf0001), src, _split_by_position(spark, loans(spark, sf0001), 3))
-    hist, rev, ck = (os.path.join(work, x) for x in ("hist", "rev", "ck"))
+    hist, rev, tails, ck = (os.path.join(work, x) for x in ("hist", "rev", "tails", "ck"))
     stream = SS.loan_stream(spark, src + "/*", max_files_per_trigger=1)
-    SF.start_feature_stream(spark, stream, hist, rev, ck, "2022-01-01").awaitTermination()
+    SF.start_feature_stream(spark, stream, hist, rev, tails, ck, "2022-01-01").awaitTermination()
     got = SF.current_features(spark, rev).toPandas()
     exp = loan_features(loans(spark, sf0001), "default", "2022-01-01").toPandas()
     assert_same_rows(got, exp)
