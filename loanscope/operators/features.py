@@ -65,11 +65,6 @@ def parsed_date(df: DataFrame, column: str, profile: str = "default") -> Column:
     return day
 
 
-def with_parsed_dates(df: DataFrame, profile: str = "default") -> DataFrame:
-    """Replace the three date columns by dates under the profile's rules."""
-    return df.withColumns({c: parsed_date(df, c, profile) for c in DATE_COLUMNS})
-
-
 def age_and_tenure_columns(birthday: Column, job_start: Column, as_of: Column,
                            profile: str) -> tuple[Column, Column]:
     age = whole_years(as_of, birthday)

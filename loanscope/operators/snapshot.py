@@ -27,8 +27,9 @@ def borrower_partials(loans: DataFrame, as_of: str | Column | None = None) -> Da
     """Mergeable per-borrower partial aggregates of the default profile.
 
     One row per non-null id: the number of dated loans, the sum and count
-    of their amounts, the last dated loan and the first undated loan. Two
-    partials of the same borrower combine with :func:`merge_partials`.
+    of their amounts, the last dated loan and the first undated loan. Each
+    is an associative aggregate, so Spark combines them map-side, and a
+    streaming aggregation can keep them as per-borrower state.
     """
     as_of_col = as_date(as_of)
     ld = parsed_date(loans, "loan_date", "default")
@@ -50,21 +51,6 @@ def borrower_partials(loans: DataFrame, as_of: str | Column | None = None) -> Da
         F.max_by(F.when(dated, loan), F.when(dated, F.struct(day_number(F.col("day")), "loan_id")))
         .alias("last_dated"),
         F.min_by(F.when(~dated, loan), F.when(~dated, F.col("loan_id"))).alias("first_undated"),
-        F.max_by(F.when(dated, F.struct(day_number(F.col("day")).alias("d"), "loan_id")),
-                 F.when(dated, F.struct(day_number(F.col("day")), "loan_id"))).alias("last_key"),
-    )
-
-
-def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two partial tables of :func:`borrower_partials` by borrower."""
-    both = a.unionByName(b)
-    return both.groupBy("id").agg(
-        F.sum("n_dated").alias("n_dated"),
-        F.sum("sum_dated").alias("sum_dated"),
-        F.sum("n_amount_dated").alias("n_amount_dated"),
-        F.max_by("last_dated", "last_key").alias("last_dated"),
-        F.min_by("first_undated", F.col("first_undated.loan_id")).alias("first_undated"),
-        F.max("last_key").alias("last_key"),
     )
 
 
