@@ -31,9 +31,9 @@ def smote(spark: SparkSession, df: DataFrame, key: str, label: str, cols: list[s
           counts: dict[int, int] | None = None, first_new_key: int | None = None) -> DataFrame:
     """All input rows (synthetic false) plus the new rows (synthetic true).
 
-    ``key`` must be a unique non-negative bigint; new rows are keyed
-    n, n+1, ... after the n input rows (or from ``first_new_key``), lower
-    classes first. Features come
+    ``key`` must be a unique non-negative bigint; new rows are keyed from
+    the largest key plus one (n, n+1, ... for keys 0..n-1), or from
+    ``first_new_key``, lower classes first. Features come
     out as doubles. A class needing rows but holding k rows or fewer is an
     error.
     """
@@ -56,7 +56,10 @@ def smote(spark: SparkSession, df: DataFrame, key: str, label: str, cols: list[s
     numbered = numbered.select(label, (F.col("__i") - 1).alias("__pick"),
                                F.col(key).alias("__x"), *[F.col(c).alias(f"x_{c}") for c in cols])
 
-    start = sum(counts.values()) if first_new_key is None else first_new_key
+    if first_new_key is None:
+        # Right after the largest key: n for keys 0..n-1, and never a taken key.
+        first_new_key = (rows.agg(F.max(key)).first()[0] or -1) + 1
+    start = first_new_key
     parts = []
     for c, d in sorted(need.items()):
         j = F.col("id")

@@ -185,15 +185,15 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
     # feature job behind them runs once.
     rows = rows.select(KEY, *FEATURE_COLUMNS, LABEL).checkpoint()
     counts = class_counts(rows, LABEL)
-    total = sum(counts.values())
     if split_first:
         split = stratified_split(rows, KEY, LABEL, test_size, seed, counts).checkpoint()
         train_real = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         quotas = holdout_quotas(counts, test_size)
         train_counts = {c: n - quotas[c] for c, n in counts.items()}
+        first_new = (rows.agg(F.max(KEY)).first()[0] or -1) + 1
         train = smote(spark, train_real, KEY, LABEL, FEATURE_COLUMNS, k, seed,
-                      counts=train_counts, first_new_key=total).checkpoint()
+                      counts=train_counts, first_new_key=first_new).checkpoint()
         n_balanced = max(train_counts.values()) * len(train_counts)
         n_train, n_test = n_balanced, sum(quotas.values())
     else:
