@@ -78,3 +78,18 @@ def test_end_to_end_matches_batch(spark, sf0001, tmp_path):
     assert (merged.predictions_x == merged.predictions_y).all()
     with pytest.raises(FileNotFoundError):
         S.end_to_end(spark, sf0001, build=False, train=False, workdir=str(tmp_path / "empty"))
+
+
+def test_score_changes_after_merge(spark, sf0001, trained):
+    path, _ = trained
+    from loanscope.plans.drops import merged_history
+    from loanscope.operators.snapshot import latest_snapshot
+    changes = {r.id: (r.old_prediction, r.new_prediction)
+               for r in S.score_changes_after_merge(spark, sf0001, path).collect()}
+    model = load_model(path)
+    old = {r.id: r.prediction for r in S.score_latest_all(spark, sf0001, path).collect()}
+    new = {r.id: r.prediction for r in
+           predict(model, latest_snapshot(merged_history(spark, sf0001), "2022-01-01"))
+           .select("id", "prediction").collect()}
+    expected = {i: (old.get(i), p) for i, p in new.items() if old.get(i) != p}
+    assert changes == expected
