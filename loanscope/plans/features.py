@@ -17,7 +17,7 @@ from loanscope.operators.features import (FEATURE_TABLE_COLUMNS, age_and_tenure_
 from loanscope.operators.snapshot import latest_snapshot
 from loanscope.schema import DEFAULT_AS_OF, FEATURE_COLUMNS
 from loanscope.session import fresh_path
-from loanscope.sources.sinks import write_table
+from loanscope.sources.sinks import read_table, write_table
 from loanscope.sources.tables import read_loan_history, table_path
 
 
@@ -36,7 +36,7 @@ def publish_features(spark: SparkSession, features: DataFrame, output: str | Non
     """Write the feature table (kept if present unless forced) and read it back."""
     output = output or fresh_path(spark, "features")
     write_table(features.select(*FEATURE_TABLE_COLUMNS), output, force=force)
-    return spark.read.parquet(output).select(*FEATURE_TABLE_COLUMNS)
+    return read_table(spark, output).select(*FEATURE_TABLE_COLUMNS)
 
 
 def build_features(spark: SparkSession, data_dir: str, as_of: str | None = DEFAULT_AS_OF,
@@ -179,8 +179,8 @@ def export_features_csv(spark: SparkSession, data_dir: str, as_of: str | None =
                             F.col("nb_previous_loans").asc_nulls_last())
     cols = ["id", *FEATURE_COLUMNS, "status"]
     output = output or fresh_path(spark, "exports")
-    write_sorted_csv(ordered.select(*cols), output, force=force)
-    return read_back_numbered(spark, output, feats.select(*cols).schema)
+    written = write_sorted_csv(ordered.select(*cols), output, force=force)
+    return read_back_numbered(spark, written, feats.select(*cols).schema)
 
 
 def borrower_feature_rows(spark: SparkSession, data_dir: str, user_id: int = 4200000017,
@@ -216,7 +216,7 @@ def latest_features_snapshot(spark: SparkSession, data_dir: str,
     snap = latest_snapshot(loans(spark, data_dir), as_of)
     output = output or fresh_path(spark, "snapshots")
     write_snapshot(snap, output, force=force)
-    return spark.read.parquet(output)
+    return read_table(spark, output)
 
 
 def write_snapshot(snapshot: DataFrame, output: str, force: bool = True) -> None:

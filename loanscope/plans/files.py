@@ -15,7 +15,7 @@ from loanscope.operators.model import predict
 from loanscope.plans.training import KEY, LABEL, complete_rows, train_evaluate
 from loanscope.schema import DEFAULT_AS_OF, FEATURE_COLUMNS
 from loanscope.sources.csv_files import read_feature_csv, read_loan_csv
-from loanscope.sources.sinks import load_model, write_table
+from loanscope.sources.sinks import load_model, read_table, write_table
 
 
 def features_from_loan_csv(spark: SparkSession, raw_csv: str, features_csv: str,
@@ -29,7 +29,7 @@ def features_from_loan_csv(spark: SparkSession, raw_csv: str, features_csv: str,
     feats = loan_features(read_loan_csv(spark, raw_csv, by_name=by_name), profile, as_of)
     out = feats.select("id", *FEATURE_COLUMNS, "status")
     write_table(out, features_csv, force=force, fmt="csv", header="true")
-    return spark.read.schema(out.schema).option("header", "true").csv(features_csv)
+    return read_table(spark, features_csv, "csv", out.schema, header="true")
 
 
 def train_from_feature_csv(spark: SparkSession, features_csv: str, model_path: str,
@@ -54,4 +54,4 @@ def score_feature_csv(spark: SparkSession, input_csv: str, output_csv: str,
     rows = complete_rows(read_feature_csv(spark, input_csv))
     scored = predict(model, rows, "predictions")
     write_table(scored, output_csv, fmt="csv", header="true")
-    return spark.read.schema(scored.schema).option("header", "true").csv(output_csv)
+    return read_table(spark, output_csv, "csv", scored.schema, header="true")

@@ -21,7 +21,7 @@ from loanscope.operators.split import approx_split, class_counts, stratified_spl
 from loanscope.plans.features import training_rows
 from loanscope.schema import DEFAULT_AS_OF, FEATURE_COLUMNS, FEATURE_FILE_SCHEMA
 from loanscope.session import ensure_checkpoint_dir, fresh_path, scoped_path
-from loanscope.sources.sinks import load_model, model_exists, save_model
+from loanscope.sources.sinks import latest_path, load_model, model_exists, save_model
 from loanscope.sources.tables import (read_feature_file, read_loan_history, table_path,
                                      with_file_row_index)
 
@@ -54,7 +54,7 @@ def loan_training_rows(spark: SparkSession, data_dir: str,
 
 def rows_from_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """Training rows from a written feature table, keyed by file position."""
-    df = with_file_row_index(spark.read.parquet(path))
+    df = with_file_row_index(spark.read.parquet(latest_path(spark, path) or path))
     return df.select(KEY, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                             for c in FEATURE_COLUMNS],
                      F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
@@ -209,7 +209,7 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
     if force or not model_exists(spark, model_path):
         model = fit_forest(train, FEATURE_COLUMNS, LABEL, seed)
         save_model(model, model_path)
-    model = load_model(model_path)
+    model = load_model(model_path, spark)
     report = M.classification_report(predict(model, test), LABEL, "prediction")
     return _metrics_row(spark, report, n_balanced, n_train, n_test)
 
@@ -246,7 +246,7 @@ def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = Non
     path = default_model_path(spark, data_dir)
     if not model_exists(spark, path):
         train_and_evaluate(spark, data_dir, path).collect()
-    return load_model(path)
+    return load_model(path, spark)
 
 
 def evaluate_untouched(spark: SparkSession, data_dir: str,

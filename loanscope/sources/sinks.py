@@ -1,52 +1,113 @@
-"""Writers of job outputs: tables, CSV exports, and saved models."""
+"""Writers of job outputs: versioned tables, CSV exports and saved models.
+
+Nothing here deletes a path. Every write of a table or model goes to a new
+version folder ``<path>/v=N`` and readers take the highest version, so
+replacing an output never removes the previous one; keeping an existing
+output (``force=False``) simply skips the write.
+"""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+
+_VERSION = re.compile(r"/v=(\d+)/")
+
+
+def readable(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether Spark can read a table straight at ``path`` (not versioned)."""
+    try:
+        spark.read.format(fmt).load(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers written under ``path``, from the file listing."""
+    try:
+        files = (spark.read.option("recursiveFileLookup", "true").format("text")
+                 .load(path).inputFiles())
+    except AnalysisException:
+        return []
+    base = path.rstrip("/").split("://")[-1]
+    found = set()
+    for f in files:
+        rest = f.split(base, 1)[-1] if base in f else f
+        m = _VERSION.match(rest)
+        if m:
+            found.add(int(m.group(1)))
+    return sorted(found)
+
+
+def latest_path(spark: SparkSession, path: str) -> str | None:
+    found = versions(spark, path)
+    return f"{path.rstrip('/')}/v={found[-1]}" if found else None
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a versioned output has been written at ``path``."""
+    return bool(versions(spark, path))
 
 
 def write_table(df: DataFrame, path: str, force: bool = True, fmt: str = "parquet",
-                partition_by: list[str] | None = None, **options: str) -> None:
-    """Write ``df`` to ``path``; an existing output is kept unless ``force``.
+                partition_by: list[str] | None = None, **options: str) -> str:
+    """Write ``df`` as the next version of the output at ``path``; return its folder.
 
-    ``force`` replaces whatever is at the path, as a rebuild should.
+    An existing output is kept unless ``force``; the previous version stays
+    on disk either way.
     """
-    writer = df.write.mode("overwrite" if force else "ignore").format(fmt)
+    spark = df.sparkSession
+    found = versions(spark, path)
+    if found and not force:
+        return f"{path.rstrip('/')}/v={found[-1]}"
+    target = f"{path.rstrip('/')}/v={(found[-1] if found else 0) + 1}"
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     for key, value in options.items():
         writer = writer.option(key, value)
-    writer.save(path)
+    writer.save(target)
+    return target
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a readable table already sits at ``path``."""
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException:
-        return False
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
+               **options: str) -> DataFrame:
+    """The latest version of the output at ``path``."""
+    target = latest_path(spark, path)
+    if target is None:
+        raise FileNotFoundError(f"No output has been written at {path}.")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load(target)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save ``model`` as the next version under ``path``; return its folder."""
+    from pyspark.sql import SparkSession as _S
+    spark = _S.getActiveSession()
+    found = versions(spark, path) if spark else []
+    target = f"{path.rstrip('/')}/v={(found[-1] if found else 0) + 1}"
+    model.write().save(target)
+    return target
 
 
-def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
-    """Load a saved model; a missing one raises FileNotFoundError."""
-    if spark is not None and not model_exists(spark, path):
-        raise FileNotFoundError(f"Model {path} does not exist.")
-    try:
-        return PipelineModel.load(path)
-    except Exception as err:
-        text = str(err)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "FileNotFound" in text:
-            raise FileNotFoundError(f"Model {path} does not exist.") from err
-        raise
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved under ``path``."""
+    target = latest_path(spark, path)
+    return target is not None and readable(spark, f"{target}/metadata", fmt="text")
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a saved model sits at ``path`` (its metadata folder is readable)."""
-    return table_exists(spark, f"{path.rstrip('/')}/metadata", fmt="text")
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Load the latest saved model; a missing one raises FileNotFoundError."""
+    from pyspark.sql import SparkSession as _S
+    spark = spark or _S.getActiveSession()
+    if spark is None or not model_exists(spark, path):
+        raise FileNotFoundError(f"Model {path} does not exist.")
+    return PipelineModel.load(latest_path(spark, path))

@@ -26,7 +26,7 @@ from loanscope.functions.flags import missing_amount
 from loanscope.operators.features import (FEATURE_TABLE_COLUMNS, history_order_keys,
                                           loan_features, parsed_date)
 from loanscope.schema import LOAN_COLUMN_NAMES
-from loanscope.sources.sinks import table_exists
+from loanscope.sources.sinks import readable
 from loanscope.streaming.tables import latest_by_key, write_batch
 
 def _key():
@@ -70,7 +70,7 @@ def start_feature_stream(spark: SparkSession, loans: DataFrame, history_store: s
         new_rows = spark.read.parquet(f"{history_store}/batch_id={batch_id}")
         new_keyed = _order_keys(new_rows).where(F.col("id").isNotNull())
         starts = new_keyed.groupBy("id").agg(F.min(_key()).alias("__from"))
-        if table_exists(spark, tails):
+        if readable(spark, tails):
             state = latest_by_key(spark, tails, ["id"]).join(starts.select("id"), "id",
                                                              "left_semi")
         else:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanscope.operators import lookup as L
 from loanscope.operators.model import predict
 from loanscope.schema import REQUEST_LOG_SCHEMA
+from loanscope.sources.sinks import read_table
 from loanscope.streaming.tables import write_batch
 
 
@@ -44,7 +45,7 @@ def start_lookup_stream(spark: SparkSession, stream: DataFrame, snapshot_path: s
                         output: str, invalid_output: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Answer 'get_features' requests from the snapshot table at ``snapshot_path``."""
-    snapshot = spark.read.parquet(snapshot_path)
+    snapshot = read_table(spark, snapshot_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = _split_batch(batch)
@@ -63,7 +64,7 @@ def start_score_stream(spark: SparkSession, stream: DataFrame, snapshot_path: st
                        output: str, invalid_output: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Answer 'predict' requests with ``model`` (loaded once) on the pinned snapshot."""
-    snapshot = spark.read.parquet(snapshot_path)
+    snapshot = read_table(spark, snapshot_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = _split_batch(batch)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanscope.operators.snapshot import SNAPSHOT_COLUMNS, borrower_partials, snapshot_from_partials
 from loanscope.schema import LOAN_HISTORY_SCHEMA
-from loanscope.sources.sinks import table_exists
+from loanscope.sources.sinks import readable
 from loanscope.streaming.tables import latest_by_key, write_batch
 
 
@@ -39,7 +39,7 @@ def start_snapshot_stream(spark: SparkSession, loans: DataFrame, output: str, ch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         vectors = snapshot_from_partials(batch).select(*SNAPSHOT_COLUMNS)
-        if table_exists(spark, output):
+        if readable(spark, output):
             unchanged = current_snapshot(spark, output)
             vectors = vectors.exceptAll(unchanged.join(vectors.select("id"), "id", "left_semi"))
         write_batch(vectors, output, batch_id)

@@ -13,6 +13,7 @@ from loanscope.operators.features import loan_features
 from loanscope.plans import drops as D
 from loanscope.plans.features import loans, write_snapshot
 from loanscope.schema import REQUEST_LOG_SCHEMA
+from loanscope.sources.sinks import read_table
 from loanscope.streaming import drops as SD
 from loanscope.streaming import features as SF
 from loanscope.streaming import requests as SR
@@ -46,7 +47,7 @@ def test_lookup_stream_answers_each_request_once(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-lookup-")
     snap_path = os.path.join(work, "snapshot")
     write_snapshot(latest_snapshot(loans(spark, sf0001), "2022-01-01"), snap_path)
-    known = spark.read.parquet(snap_path).select("id").limit(3).collect()
+    known = read_table(spark, snap_path).select("id").limit(3).collect()
     a, b = known[0].id, known[1].id
     ts = "2022-01-05 10:00:0{}"
     import datetime as dt
