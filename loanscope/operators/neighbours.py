@@ -31,6 +31,7 @@ from pyspark import cloudpickle
 from loanscope.operators import kdtree
 from loanscope.operators.kdtree import MAX_SAMPLE, KDTree
 from loanscope.operators.scan import running_totals
+from loanscope.session import ensure_checkpoint_dir
 
 # The cell search runs inside Python workers; ship the tree code with the
 # tasks so executors need no installed copy of this package.
@@ -148,11 +149,14 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
             out[m] = trees[int(c)].route(x[m])
         return pd.Series(out)
 
+    # Routed rows feed the cell boxes on the driver and both pair joins;
+    # checkpoint them once to the cluster's checkpoint folder.
+    ensure_checkpoint_dir(rows.sparkSession)
     routed = rows.withColumn("__leaf", leaf_of(F.col(label), *[F.col(c) for c in cols]))
-    routed = routed.persist()
+    routed = routed.checkpoint()
     leaf_table = routed.groupBy(label, "__leaf").agg(
         F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in cols],
-        *[F.max(c).alias(f"hi_{c}") for c in cols]).persist()
+        *[F.max(c).alias(f"hi_{c}") for c in cols])
     leaf_stats = leaf_table.collect()
     for c, tree in trees.items():
         lo = np.full((tree.n_leaves, len(cols)), np.inf)
