@@ -188,6 +188,24 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
         key, label, *cols,
         F.when(F.col("__n") >= k, F.col("__r")).otherwise(F.lit(math.inf)).alias("__radius"))
 
+    # A row with k exact copies in its chunk has radius 0: its neighbours are
+    # the k smallest-key other copies of its vector. Taking those from a
+    # top-(k+1) per vector (a window limit applied before the shuffle) keeps
+    # a large group of equal points from being compared pairwise.
+    copies = (Window.partitionBy(label, *cols).orderBy(key))
+    smallest = (routed.withColumn("__i", F.row_number().over(copies))
+                .where(F.col("__i") <= k + 1)
+                .groupBy(label, *cols)
+                .agg(F.sort_array(F.collect_list(F.col(key))).alias("__keys")))
+    zero = probes.where(F.col("__radius") == 0).join(smallest, [label, *cols])
+    zero_nb = zero.select(
+        F.col(key).alias("row_key"),
+        F.posexplode(F.slice(F.filter("__keys", lambda x: x != F.col(key)), 1, k))
+        .alias("__p", "neighbour_key")).select(
+        "row_key", (F.col("__p") + 1).cast("int").alias("rank"), "neighbour_key",
+        F.lit(0.0).alias("distance"))
+    probes = probes.where(F.col("__radius") != 0)
+
     @pandas_udf("array<long>")
     def leaves_in_reach(cls: pd.Series, radius: pd.Series, *feats: pd.Series) -> pd.Series:
         x = np.column_stack([f.to_numpy(dtype=np.float64) for f in feats])
@@ -213,8 +231,9 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
     pairs = pairs.select(F.col(f"a.{key}").alias("row_key"),
                          F.col(f"b.{key}").alias("neighbour_key"),
                          _distance(cols, "a", "b").alias("distance"))
-    return _top_k(pairs, k).select("row_key", F.col("rank").cast("int"), "neighbour_key",
-                                   "distance")
+    found = _top_k(pairs, k).select("row_key", F.col("rank").cast("int"), "neighbour_key",
+                                    "distance")
+    return found.unionByName(zero_nb)
 
 
 def approx_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: int = 5,
