@@ -2,11 +2,11 @@
 
 Passages of a few dozen words become TF-IDF vectors over the benchmark's
 vocabulary. A randomised singular value decomposition, summed up over all
-passages in one distributed pass, gives latent directions and their strength;
-strong directions are what any text shares, so they are scaled down. Passages
-whose latent vector is close to an item's are then checked word by word: the
-longest common subsequence with the item, and with the item's answer, must
-cover most of it.
+passages in one distributed pass, gives the strongest latent directions. They
+are what any text shares, so vectors are compared with those directions scaled
+down by their strength. Passages close to an item are then checked word by
+word: the longest common subsequence with the item, and with the item's
+answer, must cover most of it.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from loanscope.llm.text import slices, span_hashes, utf8, words
 
 STEP = 16
-BLOCK_ITEMS = 512
-EXTRA_DIRECTIONS = 32
+BLOCK_ITEMS = 5000
+DIRECTIONS = 32
+SPARE_DIRECTIONS = 8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _INNER = np.zeros(256, bool)
@@ -114,7 +115,7 @@ def _collected(table: DataFrame, size: int) -> np.ndarray:
 
 
 def _term_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Inverse document frequency of the vocabulary over all strides; terms in over a twentieth weigh nothing."""
+    """Inverse document frequency of the vocabulary over all strides; terms in over a hundredth weigh nothing."""
     size = len(vocabulary)
 
     def count(batches):
@@ -130,34 +131,27 @@ def _term_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
     counts = _collected(docs.mapInArrow(count, _SUMS), size + 1)
     counts = counts[0] if len(counts) else np.zeros(size + 1)
-    return np.where(counts[:size] > max(20, counts[size] / 20), 0, np.log((counts[size] + 1) / (counts[:size] + 1)))
+    return np.where(counts[:size] > max(20, counts[size] / 100), 0, np.log((counts[size] + 1) / (counts[:size] + 1)))
 
 
-def _item_vectors(items: list[Item], weights: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(items), len(weights)), np.float32)
-    for row, item in zip(out, items):
-        np.add.at(row, item.words, weights[item.words])
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+def latent_directions(docs: DataFrame, vocabulary: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest directions of all passages (vocabulary by directions), and how far each is scaled down.
 
-
-def latent_directions(docs: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Latent directions of all passages (vocabulary by directions), each scaled down by its strength.
-
-    The test matrix of the randomised decomposition holds the items themselves
-    besides random directions, so no item is lost to a low rank.
+    A randomised decomposition: one pass multiplies the passages' matrix, its
+    transpose and a few random vectors; the rest is small algebra.
     """
     size = len(vocabulary)
-    random = np.random.default_rng(0).standard_normal((EXTRA_DIRECTIONS, size)) / np.sqrt(size)
-    test = np.concatenate([items, random]).astype(np.float32)
+    test = np.random.default_rng(0).standard_normal((DIRECTIONS + SPARE_DIRECTIONS, size)).astype(np.float32)
 
     def sketch(batches):
         by_term = np.ascontiguousarray(test.T * weights[:, None], np.float32)
         total = np.zeros((size, len(test)), np.float32)
         for _, terms, first in _slices_of_terms(batches, vocabulary):
-            stride, begin = _strides(first)
-            used = np.flatnonzero((terms >= 0) & (weights[terms] > 0))
-            for at in range(0, len(used), 50_000):
-                hit = used[at:at + 50_000]
+            stride, _ = _strides(first)
+            used = np.flatnonzero(terms >= 0)
+            used = used[weights[terms[used]] > 0]
+            for at in range(0, len(used), 200_000):
+                hit = used[at:at + 200_000]
                 base = stride[hit[0]]
                 seen = _summed(by_term[terms[hit]], stride[hit] - base, int(stride[hit[-1]] - base) + 1)
                 order = np.argsort(terms[hit], kind="stable")
@@ -168,15 +162,13 @@ def latent_directions(docs: DataFrame, vocabulary: np.ndarray, weights: np.ndarr
             ["direction", "sums"])
 
     image = _collected(docs.mapInArrow(sketch, _SUMS), size).T
-    if not image.size:
-        return np.zeros((size, 0), np.float32)
-    basis, _ = np.linalg.qr(np.concatenate([items.T, image[:, len(items):]], axis=1))
+    if not image.any():
+        return np.zeros((size, 1), np.float32), np.zeros(1, np.float32)
+    basis, _ = np.linalg.qr(image)
     inner = basis.T @ image
-    gram = inner @ np.linalg.pinv(test @ image, rcond=1e-6, hermitian=False) @ inner.T
-    strength, turn = np.linalg.eigh((gram + gram.T) / 2)
-    strength = np.maximum(strength, 0)
-    floor = max(np.median(strength), 1e-6)
-    return (weights[:, None] * (basis @ turn) / np.sqrt(strength + floor)).astype(np.float32)
+    strength, turn = np.linalg.eigh(inner @ np.linalg.pinv(test @ image, rcond=1e-9) @ inner.T)
+    strength, turn = np.maximum(strength[::-1][:DIRECTIONS], 0), turn[:, ::-1][:, :DIRECTIONS]
+    return (basis @ turn).astype(np.float32), (strength / (strength + max(strength[-1], 1e-9))).astype(np.float32)
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -191,7 +183,7 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     return len(left) - row.bit_count()
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, min_common: float = 0.7,
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.2, min_common: float = 0.7,
                     min_answer: float = 0.6) -> DataFrame:
     """Documents that hold a benchmark item, copied or reworded.
 
@@ -199,7 +191,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0
     found: ``doc_id``, ``item_id``, ``word`` (where the closest passage begins),
     ``cosine``, and ``common`` and ``answer``, the shares of the item's and of its
     answer's words that the passage has in the same order. Every passage of every
-    whole text is searched. Items are taken in blocks of 512, so the latent space
+    whole text is searched. Items are taken in blocks of 5000, so what tasks hold
     has a fixed size however large the benchmark is. Null and empty texts hold
     nothing; other columns are ignored.
     """
@@ -220,37 +212,67 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
     if not items:
         return docs.sparkSession.createDataFrame([], schema)
     weights = _term_weights(docs, vocabulary)
-    vectors = _item_vectors(items, weights)
-    latent = latent_directions(docs, vocabulary, weights, vectors)
-    known = np.stack([np.bincount(i.words, minlength=len(vocabulary)) for i in items]).astype(np.float32) @ latent
-    known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
+    vectors = [np.unique(i.words, return_counts=True) for i in items]
+    lengths = np.array([len(i.words) for i in items])
+    directions, damping = latent_directions(docs, vocabulary, weights)
+    latent = (directions * weights[:, None] * np.sqrt(damping)).astype(np.float32)
+    known = np.stack([latent[i.words].sum(axis=0) for i in items])
+    norms = np.sqrt(np.maximum([((weights[t] * n) ** 2).sum() for t, n in vectors] - (known ** 2).sum(1), 1e-9))
+    # For every term, the items that have it and the products of weights.
+    holder = np.repeat(np.arange(len(items)), [len(t) for t, _ in vectors])
+    term = np.concatenate([t for t, _ in vectors])
+    order = np.argsort(term, kind="stable")
+    holder, product = holder[order], (np.concatenate([n for _, n in vectors]) * weights[term] ** 2)[order]
+    posted = np.searchsorted(term[order], np.arange(len(vocabulary) + 1))
+
+    def near_items(terms, stride, begin):
+        """Passages of two strides (named by the first) and items with a cosine of ``min_cosine`` or more."""
+        used = np.flatnonzero(terms >= 0)
+        used = used[weights[terms[used]] > 0]
+        size = int(begin[-1])
+        place, found = stride[used], terms[used]
+        joined = np.ones(size + 1, bool)  # whether a stride goes on in the same text
+        joined[begin] = False
+        seen = _summed(latent[found], place, size + 1)
+        seen[:-1] += seen[1:] * joined[1:, None]
+        mass = np.bincount(place, weights[found] ** 2, size + 1)
+        mass[:-1] += mass[1:] * joined[1:]
+        times = posted[found + 1] - posted[found]
+        post = np.arange(times.sum()) + np.repeat(posted[found] - np.cumsum(times) + times, times)
+        key, value = np.repeat(place, times) * len(items) + holder[post], product[post]
+        before = joined[np.repeat(place, times)]
+        key, value = np.append(key, key[before] - len(items)), np.append(value, value[before])
+        order = np.argsort(key)
+        key, value = key[order], value[order]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, int)
+        shared = np.diff(np.append(start, len(key))) > 1
+        total = (np.add.reduceat(value, start) if len(key) else value)[shared]
+        at, item = np.divmod(key[start[shared]], len(items))
+        dot = total - np.einsum("ij,ij->i", seen[at], known[item])
+        cosine = dot / (norms[item] * np.sqrt(np.maximum(mass[at] - (seen[at] ** 2).sum(1), 1e-9)))
+        kept = cosine >= min_cosine
+        return at[kept], item[kept], cosine[kept]
 
     def search(batches):
         for part, terms, first in _slices_of_terms(batches, vocabulary):
             stride, begin = _strides(first)
-            used = np.flatnonzero((terms >= 0) & (weights[terms] > 0))
-            hits = []
-            edges = np.searchsorted(stride[used], np.arange(0, begin[-1] + 4096, 4096))
-            for lo, a, b in zip(range(0, int(begin[-1]), 4096), edges, edges[1:]):
-                # One stride more, so that passages of two strides may span the edge.
-                b = int(np.searchsorted(stride[used], lo + 4097))
-                seen = _summed(latent[terms[used[a:b]]], stride[used[a:b]] - lo, 4097)
-                seen[:-1] += seen[1:] * ~np.isin(np.arange(lo + 1, lo + 4097), begin)[:, None]
-                near = seen[:-1] @ known.T / np.maximum(np.linalg.norm(seen[:-1], axis=1, keepdims=True), 1e-9)
-                at, item = np.nonzero(near >= min_cosine)
-                hits += zip((at + lo).tolist(), item.tolist(), near[at, item].tolist())
+            at, item, cosine = near_items(terms, stride, begin)
+            row = np.searchsorted(begin, at, side="right") - 1
+            word = (at - begin[row]) * STEP
+            low = np.maximum(first[row], first[row] + word - lengths[item])
+            high = np.minimum(first[row + 1], first[row] + word + 2 * STEP + lengths[item])
             best: dict[tuple[int, int], tuple] = {}
-            for at, i, cosine in hits:
-                row = int(np.searchsorted(begin, at, side="right")) - 1
-                item, word = items[i], (at - int(begin[row])) * STEP
-                reach = len(item.words)
-                text = terms[max(first[row], first[row] + word - reach):min(first[row + 1], first[row] + word + 2 * STEP + reach)]
-                common = common_subsequence(item.words, text) / reach
-                if common >= min_common and common > best.get((row, i), (0, 0, 0))[2]:
-                    answer = item.words[item.answer:]
+            for r, i, w, c, lo, hi in zip(*(x.tolist() for x in (row, item, word, cosine, low, high))):
+                own, text = items[i].words, terms[lo:hi]
+                text = text[np.isin(text, own)]
+                if len(text) < min_common * len(own):
+                    continue
+                common = common_subsequence(own, text) / len(own)
+                if common >= min_common and common > best.get((r, i), (0, 0, 0))[2]:
+                    answer = own[items[i].answer:]
                     share = common_subsequence(answer, text) / len(answer)
                     if share >= min_answer:
-                        best[row, i] = (word, cosine, common, share)
+                        best[r, i] = (w, c, common, share)
             names = part["doc_id"].to_pylist()
             columns = list(zip(*((names[row], items[i].item_id, *v) for (row, i), v in best.items()))) or [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
