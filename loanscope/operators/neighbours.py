@@ -6,13 +6,10 @@ nearest distance within its own cell bounds its true one, and the row is
 then compared with the rows of every cell whose bounding box lies within
 that bound. The result is exact whatever the data; only the amount of work
 depends on how well the cells separate the rows. Only the tree and one
-bounding box per cell reach the tasks; their number is capped by growing
-the cells.
+bounding box per cell reach the tasks.
 
-The approximate search ranks each class along its widest feature, cuts it
-into slabs of consecutive rows and keeps the nearest rows within a row's
-slab, using two slab grids offset by half a slab. It compares each row
-with at most two slabs, so its cost is linear in the rows.
+The approximate search looks into fewer cells: only those within a share of
+that bound.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -30,19 +26,15 @@ from pyspark import cloudpickle
 
 from loanscope.operators import kdtree
 from loanscope.operators.kdtree import MAX_SAMPLE, KDTree
-from loanscope.operators.scan import running_totals
 from loanscope.session import ensure_checkpoint_dir
 
 # The cell search runs inside Python workers; ship the tree code with the
 # tasks so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(kdtree)
 
-SLAB_ROWS = 256
 # Rows per k-d cell of the exact search; smaller cells give tighter boxes and
 # fewer candidate pairs, down to the point where a row's ball spans many cells.
 LEAF_ROWS = 96
-MAX_SLABS_PER_CLASS = 100_000
-_AXIS_CHUNKS = 1024
 
 
 def _distance(cols: list[str], left: str, right: str) -> Column:
@@ -50,67 +42,13 @@ def _distance(cols: list[str], left: str, right: str) -> Column:
                       F.lit(0.0)))
 
 
-def widest_feature(df: DataFrame, cols: list[str]) -> str:
-    stats = df.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
-    return max(cols, key=lambda c: (stats[c] or 0.0, -cols.index(c)))
-
-
-def _axis_rank(df: DataFrame, key: str, label: str, axis: str) -> DataFrame:
-    """0-based rank of each row in its class by (axis value, key)."""
-    probs = [i / _AXIS_CHUNKS for i in range(1, _AXIS_CHUNKS)]
-    cuts = sorted(set(v for v in df.approxQuantile(axis, probs, 1.0 / (4 * _AXIS_CHUNKS))
-                      if v is not None and not math.isnan(v)))
-    splits = [-math.inf, *cuts, math.inf]
-    chunked = Bucketizer(splits=splits, inputCol=axis, outputCol="__axis_chunk",
-                         handleInvalid="keep").transform(df)
-    ranked = running_totals(chunked, [label], ["__axis_chunk"], [axis, key],
-                            {"__r": F.lit(1).cast("bigint")})
-    return ranked.withColumn("__rank", F.col("__r") - 1).drop("__r", "__axis_chunk")
-
-
-def _slab_size(counts: dict[int, int], slab_rows: int) -> int:
-    largest = max(counts.values())
-    return max(slab_rows, math.ceil(largest / MAX_SLABS_PER_CLASS))
-
-
-def _slabbed(df: DataFrame, key: str, label: str, axis: str, counts: dict[int, int],
-             size: int, shift: int = 0) -> DataFrame:
-    """Assign slabs of ``size`` ranked rows; the short tail joins the slab before it."""
-    last = F.create_map(*[x for c, n in counts.items()
-                          for x in (F.lit(c), F.lit(max((n + shift) // size - 1, 0)))])
-    slab = F.least(F.floor((F.col("__rank") + shift) / size), last[F.col(label)])
-    return df.withColumn("__slab", slab.cast("bigint"))
-
-
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("row_key").orderBy("distance", "neighbour_key")
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
 
 
-def _pairs_within_slabs(slabbed: DataFrame, key: str, label: str, cols: list[str]) -> DataFrame:
-    a = slabbed.alias("a")
-    b = slabbed.alias("b")
-    joined = a.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
-                    & (F.col("a.__slab") == F.col("b.__slab"))
-                    & (F.col(f"a.{key}") != F.col(f"b.{key}")))
-    return joined.select(F.col(f"a.{key}").alias("row_key"),
-                         F.col(f"b.{key}").alias("neighbour_key"),
-                         _distance(cols, "a", "b").alias("distance"))
-
-
-def _prepare(df: DataFrame, key: str, label: str, cols: list[str]):
-    rows = df.select(key, label, *[F.col(c).cast("double").alias(c) for c in cols])
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    small = {c: n for c, n in counts.items() if n < 2}
-    if small:
-        raise ValueError(f"classes with fewer than 2 rows cannot have neighbours: {small}")
-    axis = widest_feature(rows, cols)
-    ranked = _axis_rank(rows, key, label, axis)
-    return rows, counts, axis, ranked
-
-
 def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: int = 5,
-                     leaf_rows: int = LEAF_ROWS, seed: int = 7) -> DataFrame:
+                     leaf_rows: int = LEAF_ROWS, seed: int = 7, reach: float = 1.0) -> DataFrame:
     """row_key, rank (1..k), neighbour_key, distance for every row of ``df``.
 
     Neighbours are other rows of the same ``label``; ties go to the smaller
@@ -120,14 +58,17 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
     :mod:`loanscope.operators.kdtree`). A row's k-th nearest distance among
     up to ``leaf_rows`` rows of its own leaf bounds its true one; the row is
     then compared with every row of every leaf whose bounding box lies
-    within that bound, so the result is exact.
+    within that bound, so the result is exact. A ``reach`` below 1 shrinks the
+    bound and makes it approximate. A table without rows gives none.
     """
     rows = df.select(key, label, *[F.col(c).cast("double").alias(c) for c in cols])
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     too_small = {c: n for c, n in counts.items() if n <= k}
     if too_small:
         raise ValueError(f"classes need more than {k} rows for {k} neighbours: {too_small}")
-    leaf_rows = max(leaf_rows, k + 1, math.ceil(max(counts.values()) / MAX_SLABS_PER_CLASS))
+    if not counts:
+        return df.sparkSession.createDataFrame([], "row_key long, rank int, neighbour_key long, distance double")
+    leaf_rows = max(leaf_rows, k + 1)
 
     trees: dict[int, KDTree] = {}
     for c, n in counts.items():
@@ -223,7 +164,7 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
         return pd.Series(result)
 
     reach = probes.select(key, label, *cols, F.explode(leaves_in_reach(
-        F.col(label), F.col("__radius"), *[F.col(c) for c in cols])).alias("__leaf")).alias("a")
+        F.col(label), F.col("__radius") * reach, *[F.col(c) for c in cols])).alias("__leaf")).alias("a")
     b = routed.alias("b")
     pairs = reach.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
                        & (F.col("a.__leaf") == F.col("b.__leaf"))
@@ -237,17 +178,10 @@ def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: in
 
 
 def approx_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: int = 5,
-                      slab_rows: int = SLAB_ROWS) -> DataFrame:
-    """Up to k near same-class rows per row from two offset slab grids.
+                      reach: float = 0.7) -> DataFrame:
+    """k near same-class rows per row, from its own cell and the closest other cells.
 
-    Every pair returned is real with its true distance; a row misses a true
-    neighbour only when that neighbour sits in neither of its two slabs.
+    As the exact search, but only cells within ``reach`` times a row's distance
+    bound are searched. Every pair returned is real with its true distance.
     """
-    rows, counts, axis, ranked = _prepare(df, key, label, cols)
-    size = _slab_size(counts, max(slab_rows, k + 1))
-    grids = [_pairs_within_slabs(_slabbed(ranked, key, label, axis, counts, size, shift),
-                                 key, label, cols)
-             for shift in (0, size // 2)]
-    pairs = grids[0].unionByName(grids[1]).dropDuplicates(["row_key", "neighbour_key"])
-    return _top_k(pairs, k).select("row_key", F.col("rank").cast("int"), "neighbour_key",
-                                   "distance")
+    return exact_neighbours(df, key, label, cols, k, reach=reach)

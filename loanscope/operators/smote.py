@@ -81,7 +81,7 @@ def smote(spark: SparkSession, df: DataFrame, key: str, label: str, cols: list[s
     nb = neighbours.select(F.col("row_key").alias("__x"), F.col("rank").alias("__rank"),
                            F.col("neighbour_key").alias("__m"))
     with_m = with_x.join(nb, ["__x", "__rank"]).join(
-        rows.select(F.col(key).alias("__m"), *[F.col(c).alias(f"m_{c}") for c in cols]), "__m")
+        members.select(F.col(key).alias("__m"), *[F.col(c).alias(f"m_{c}") for c in cols]), "__m")
     synthetic = with_m.select(
         F.col("__new_key").alias(key), label,
         *[(F.col(f"x_{c}") + F.col("__gap") * (F.col(f"m_{c}") - F.col(f"x_{c}"))).alias(c)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanscope.operators.features import loan_features
 from loanscope.operators.model import predict
+from loanscope.plans.scoring import publish_scores
 from loanscope.plans.training import KEY, LABEL, complete_rows, train_evaluate
 from loanscope.schema import DEFAULT_AS_OF, FEATURE_COLUMNS
 from loanscope.sources.csv_files import read_feature_csv, read_loan_csv
@@ -49,9 +50,9 @@ def train_from_feature_csv(spark: SparkSession, features_csv: str, model_path: s
 
 def score_feature_csv(spark: SparkSession, input_csv: str, output_csv: str,
                       model_path: str) -> DataFrame:
-    """Score the complete rows of a feature CSV and write them with predictions."""
+    """Score the rows of a feature CSV that lack none of its columns; write them with ``row_index``."""
     model = load_model(model_path, spark)
-    rows = complete_rows(read_feature_csv(spark, input_csv))
+    rows = read_feature_csv(spark, input_csv, own_columns=True)
+    rows = complete_rows(rows, rows.columns)
     scored = predict(model, rows, "predictions")
-    write_table(scored, output_csv, fmt="csv", header="true")
-    return read_table(spark, output_csv, "csv", scored.schema, header="true")
+    return publish_scores(spark, scored, output_csv)

@@ -43,10 +43,10 @@ def _filled(c: str):
     return F.coalesce(F.when(~F.isnan(value), value), F.lit(0.0)).alias(c)
 
 
-def filled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """row_index, the five features with null as 0, and status with null as 0."""
-    df = feature_file(spark, data_dir)
-    return df.select(KEY, *[_filled(c) for c in FEATURE_COLUMNS],
+def filled_feature_rows(spark: SparkSession, data_dir: str, row_index: bool = True) -> DataFrame:
+    """row_index (if asked for), the five features with null as 0, and status with null as 0."""
+    df = read_feature_file(spark, table_path(data_dir, "feature_rows"), row_index)
+    return df.select(*[KEY] * row_index, *[_filled(c) for c in FEATURE_COLUMNS],
                      F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
 
 
@@ -69,7 +69,7 @@ def rows_from_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 def class_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per class of the feature file and each class's deficit to the largest."""
-    rows = filled_feature_rows(spark, data_dir)
+    rows = filled_feature_rows(spark, data_dir, row_index=False)
     largest = max(class_counts(rows, LABEL).values(), default=0)
     counts = rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(LABEL, "n", (F.lit(largest) - F.col("n")).cast("bigint").alias("deficit"))
@@ -122,13 +122,13 @@ def approx_stratified_split(spark: SparkSession, data_dir: str, test_size: float
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of always predicting class 0, the bar a model must beat."""
-    rows = filled_feature_rows(spark, data_dir).withColumn("prediction", F.lit(0))
+    rows = filled_feature_rows(spark, data_dir, row_index=False).withColumn("prediction", F.lit(0))
     return M.classification_report(rows, LABEL, "prediction").drop("n")
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full 2x2 confusion grid of the always-0 baseline, zero cells included."""
-    rows = filled_feature_rows(spark, data_dir).withColumn("prediction", F.lit(0))
+    rows = filled_feature_rows(spark, data_dir, row_index=False).withColumn("prediction", F.lit(0))
     return M.confusion_grid(spark, rows, LABEL, "prediction")
 
 
@@ -148,11 +148,11 @@ def _is_missing(df: DataFrame, c: str):
     return col.isNull()
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows with no null (or NaN) in any of the feature file's columns."""
+def complete_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows with no null (or NaN) in any of ``columns``, by default the declared feature file's."""
     cond = None
-    for f in FEATURE_FILE_SCHEMA.fields:
-        c = ~_is_missing(df, f.name)
+    for name in columns or FEATURE_FILE_SCHEMA.names:
+        c = ~_is_missing(df, name)
         cond = c if cond is None else cond & c
     return df.where(cond)
 
@@ -160,9 +160,9 @@ def complete_rows(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- training jobs
 
 def default_model_path(spark: SparkSession, data_dir: str, source: str = "loan_history",
-                       seed: int = SEED) -> str:
-    """Where the training job keeps the model fitted from ``source`` in ``data_dir``."""
-    return scoped_path(spark, "models", data_dir, source, str(seed))
+                       seed: int = SEED, as_of: str | None = DEFAULT_AS_OF) -> str:
+    """Where the training job keeps the model fitted from ``source`` in ``data_dir`` for a date."""
+    return scoped_path(spark, "models", data_dir, source, str(seed), str(as_of))
 
 
 def _metrics_row(spark: SparkSession, report: DataFrame, n_balanced: int, n_train: int,
@@ -222,7 +222,7 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
 def train_and_evaluate(spark: SparkSession, data_dir: str, model_path: str | None = None,
                        force: bool = False, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """The training job on features built from the loan history (SMOTE before the split)."""
-    path = model_path or default_model_path(spark, data_dir)
+    path = model_path or default_model_path(spark, data_dir, as_of=as_of)
     return train_evaluate(spark, loan_training_rows(spark, data_dir, as_of), path, force=force)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
-WORKSPACE_CONF = "loanscope.workspace"
+WORKSPACE_CONF = "spark.loanscope.workspace"
 
 
 def build_session(master: str | None = None, app_name: str = "loanscope",
@@ -55,8 +56,9 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
 def workspace(spark: SparkSession) -> str:
     """The shared folder where jobs keep models, tables and stream progress.
 
-    Taken from ``loanscope.workspace`` if set, else from the cluster's
-    ``spark.checkpoint.dir``, else from the SQL warehouse folder.
+    Taken from ``spark.loanscope.workspace`` if set, else from the cluster's
+    ``spark.checkpoint.dir``, else from the SQL warehouse folder. On a cluster,
+    a warehouse on the local disk is refused: executors would not see it.
     """
     explicit = spark.conf.get(WORKSPACE_CONF, None)
     if explicit:
@@ -65,6 +67,9 @@ def workspace(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/") + "/loanscope"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    single = re.match(r"local(\[|$)", spark.sparkContext.master)
+    if not single and re.match(r"(file:|/)", warehouse):
+        raise ValueError(f"Set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder that all executors share.")
     return warehouse.rstrip("/") + "/loanscope"
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from loanscope.functions.csv import typed_value
 from loanscope.schema import FEATURE_FILE_SCHEMA, LOAN_TYPED_SCHEMA
+from loanscope.sources.csv_export import with_line_numbers
 
 # Texts read as missing in feature files, as spreadsheet and pandas exports write them.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "-NaN", "-nan"]
@@ -48,15 +49,22 @@ def read_loan_csv(spark: SparkSession, path: str, by_name: bool = False) -> Data
 
 
 def read_feature_csv(spark: SparkSession, path: str,
-                     schema: T.StructType = FEATURE_FILE_SCHEMA) -> DataFrame:
+                     schema: T.StructType = FEATURE_FILE_SCHEMA, own_columns: bool = False) -> DataFrame:
     """A feature CSV bound by header names; missing-value tokens become null.
 
     Numeric columns accept any number Spark can read; other text is null.
-    Columns the header does not name are null.
+    Columns the header does not name are null. With ``own_columns`` the result
+    has just the file's columns instead, further ones as text, led by each
+    row's 0-based ``row_index`` in file order.
     """
     raw = spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path)
     present = set(raw.columns)
     cols = []
+    if own_columns:
+        declared = {f.name: f for f in schema.fields}
+        schema = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in raw.columns])
+        raw = with_line_numbers(raw, "row_index", first=0)
+        cols.append(F.col("row_index"))
     for f in schema.fields:
         if f.name not in present:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))

@@ -14,7 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"/v=(\d+)/")
+_VERSION = re.compile(r"v=(\d+)")
+# Written into a model's folder after all of its parts.
+COMPLETE = "complete"
 
 
 def readable(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -26,23 +28,32 @@ def readable(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers written under ``path``, from the file listing."""
-    try:
-        files = (spark.read.option("recursiveFileLookup", "true").format("text")
-                 .load(path).inputFiles())
-    except AnalysisException:
+def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return []
-    base = path.rstrip("/").split("://")[-1]
-    found = set()
-    for f in files:
-        rest = f.split(base, 1)[-1] if base in f else f
-        m = _VERSION.match(rest)
-        if m:
-            found.add(int(m.group(1)))
+    found = []
+    for entry in files.listStatus(folder):
+        m = _VERSION.fullmatch(entry.getPath().getName())
+        marks = [spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), name)
+                 for name in ("_SUCCESS", f"{COMPLETE}/_SUCCESS")]
+        if m and (not complete or any(files.exists(mark) for mark in marks)):
+            found.append(int(m.group(1)))
     return sorted(found)
 
 
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions written under ``path`` to the end."""
+    return _versions(spark, path, complete=True)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder of a new version, after any that was begun."""
+    found = _versions(spark, path, complete=False)
+    return f"{path.rstrip('/')}/v={(found[-1] if found else 0) + 1}"
+
+
 def latest_path(spark: SparkSession, path: str) -> str | None:
     found = versions(spark, path)
     return f"{path.rstrip('/')}/v={found[-1]}" if found else None
@@ -64,7 +75,7 @@ def write_table(df: DataFrame, path: str, force: bool = True, fmt: str = "parque
     found = versions(spark, path)
     if found and not force:
         return f"{path.rstrip('/')}/v={found[-1]}"
-    target = f"{path.rstrip('/')}/v={(found[-1] if found else 0) + 1}"
+    target = next_version(spark, path)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -90,24 +101,27 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
 
 def save_model(model: PipelineModel, path: str) -> str:
     """Save ``model`` as the next version under ``path``; return its folder."""
-    from pyspark.sql import SparkSession as _S
-    spark = _S.getActiveSession()
-    found = versions(spark, path) if spark else []
-    target = f"{path.rstrip('/')}/v={(found[-1] if found else 0) + 1}"
+    spark = SparkSession.getActiveSession()
+    target = next_version(spark, path)
     model.write().save(target)
+    spark.createDataFrame([("saved",)], "value string").coalesce(1).write.text(f"{target}/{COMPLETE}")
     return target
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a model has been saved under ``path``."""
-    target = latest_path(spark, path)
-    return target is not None and readable(spark, f"{target}/metadata", fmt="text")
+    """Whether a model has been saved under ``path``, with all of its parts."""
+    return bool(versions(spark, path))
 
 
 def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
     """Load the latest saved model; a missing one raises FileNotFoundError."""
-    from pyspark.sql import SparkSession as _S
-    spark = spark or _S.getActiveSession()
+    spark = spark or SparkSession.getActiveSession()
     if spark is None or not model_exists(spark, path):
         raise FileNotFoundError(f"Model {path} does not exist.")
     return PipelineModel.load(latest_path(spark, path))
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` was committed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

@@ -1,11 +1,11 @@
 """Answering feature-lookup and scoring requests as they arrive.
 
-Requests stream in from files of request-log rows. Retries of a request
-(same request_id) are dropped by the stream's de-duplication state, so each
-request is answered once even when the retry lands in a later batch; no
-watermark is applied, so late requests are answered like any other. Each
-batch parses the bodies, records invalid ones, joins the requested ids to
-a snapshot pinned when the stream starts, and writes one response row per
+Requests stream in from files of request-log rows. Each batch keeps the
+first received row of every request and leaves out requests that an earlier
+batch answered or recorded as invalid, so a retry is never answered twice,
+however late it arrives, and no state grows in executor memory. Bodies that
+cannot be read are recorded whole. The requested ids are joined to a snapshot
+pinned when the stream first starts, and one response row is written per
 request.
 """
 
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanscope.functions.requests import body_ids
 from loanscope.operators import lookup as L
 from loanscope.operators.model import predict
 from loanscope.schema import REQUEST_LOG_SCHEMA
-from loanscope.sources.sinks import read_table
-from loanscope.streaming.tables import write_batch
+from loanscope.sources.sinks import read_table, readable
+from loanscope.streaming.tables import read_batches, write_batch
 
 
 def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -32,13 +33,19 @@ def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
     return reader.parquet(source_dir)
 
 
-def _first_arrivals(stream: DataFrame, endpoint: str) -> DataFrame:
-    return stream.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id"])
+def _new_requests(batch: DataFrame, batch_id: int, endpoint: str, outputs: list[str]) -> DataFrame:
+    """The first received row of each request that no earlier batch has answered or recorded."""
+    first = L.first_received(batch.where(F.col("endpoint") == endpoint))
+    for root in outputs:
+        if readable(batch.sparkSession, root):
+            done = read_batches(batch.sparkSession, root).where(F.col("batch_id") < batch_id)
+            first = first.join(done.select("request_id"), "request_id", "left_anti")
+    return first
 
 
 def _split_batch(batch: DataFrame):
-    parsed = L.parse_request_rows(batch)
-    return parsed.where("valid"), parsed.where("not valid").select("request_id", "endpoint")
+    invalid = batch.where(body_ids(F.col("body")).isNull())
+    return L.parse_request_rows(batch).where("valid"), invalid
 
 
 def start_lookup_stream(spark: SparkSession, stream: DataFrame, snapshot_path: str,
@@ -48,13 +55,13 @@ def start_lookup_stream(spark: SparkSession, stream: DataFrame, snapshot_path: s
     snapshot = read_table(spark, snapshot_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = _split_batch(batch)
+        valid, invalid = _split_batch(_new_requests(batch, batch_id, "get_features", [output, invalid_output]))
         write_batch(invalid, invalid_output, batch_id)
         requests = valid.select("request_id").distinct()
         looked_up = L.lookup_elements(valid.where(F.col("pos").isNotNull()), snapshot)
         write_batch(L.feature_responses(requests, looked_up), output, batch_id)
 
-    writer = (_first_arrivals(stream, "get_features").writeStream.foreachBatch(answer)
+    writer = (stream.writeStream.foreachBatch(answer)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -67,7 +74,7 @@ def start_score_stream(spark: SparkSession, stream: DataFrame, snapshot_path: st
     snapshot = read_table(spark, snapshot_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = _split_batch(batch)
+        valid, invalid = _split_batch(_new_requests(batch, batch_id, "predict", [output, invalid_output]))
         write_batch(invalid, invalid_output, batch_id)
         requests = valid.select("request_id").distinct()
         elements = valid.where(F.col("pos").isNotNull())
@@ -78,7 +85,7 @@ def start_score_stream(spark: SparkSession, stream: DataFrame, snapshot_path: st
             "prediction")
         write_batch(L.prediction_responses(requests, scored), output, batch_id)
 
-    writer = (_first_arrivals(stream, "predict").writeStream.foreachBatch(answer)
+    writer = (stream.writeStream.foreachBatch(answer)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

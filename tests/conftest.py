@@ -34,7 +34,7 @@ def spark():
     from loanscope.session import build_session
     scratch = tempfile.mkdtemp(prefix="loanscope-tests-")
     session = build_session("local[4]", shuffle_partitions=4, extra={
-        "loanscope.workspace": scratch + "/work",
+        "spark.loanscope.workspace": scratch + "/work",
         "spark.sql.warehouse.dir": scratch + "/warehouse",
     })
     session.sparkContext.setLogLevel("ERROR")
