@@ -20,6 +20,7 @@ from loanscope.llm.exchange import blocks, flagged, grouped, in_buckets, met_els
 from loanscope.llm.text import slices, span_hashes, utf8
 
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, removed array<struct<start:int,end:int>>, kept binary"
+SLICE_BYTES = 1_000_000  # every byte of a slice takes some hundred bytes of working memory
 _PAD = 256
 
 
@@ -58,7 +59,7 @@ def _surroundings(table: pa.Table, length: int):
     they end with the text. ``piece`` is a hash of their content and shape.
     """
     row = 0
-    for part in slices(table):
+    for part in slices(table, most=SLICE_BYTES):
         data, at = utf8(part["text"])
         places, hashes = _anchors(data, at, length)
         doc = np.searchsorted(at, places, side="right") - 1
@@ -70,19 +71,18 @@ def _surroundings(table: pa.Table, length: int):
         row += len(at) - 1
 
 
-def repeated_columns(rows: np.ndarray, length: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_columns(by_column: np.ndarray, length: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last column at which a row's string of ``length`` symbols also starts, there, in another row.
 
-    ``rows`` are aligned symbol strings (one a row, ``256`` where a text has
-    ended); only the first ``columns`` columns count as starts. Rows without such
+    ``by_column`` holds aligned symbol strings, one line for each of their columns
+    (``256`` where a text has ended); only the first ``columns`` columns count as starts. Rows without such
     a column get -1. Suffixes are sorted together by inserting one symbol of
     every row per round, right to left.
     """
-    n, width = rows.shape
+    width, n = by_column.shape
     first, last = np.full(n, -1), np.full(n, -1)
     order = np.arange(n)
     common = np.zeros(n, np.int16)  # common prefix of each suffix and the one before it
-    by_column = np.ascontiguousarray(rows.T)
     levels = max(1, int(n).bit_length())
     for column in range(width - 1, -1, -1):
         transform = by_column[column][order]
@@ -125,7 +125,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     ``kept`` bytes, which may begin inside a character. Other columns are
     ignored; texts shorter than ``length`` are kept whole.
     """
-    own, groups = grouped(docs)
+    own, groups = grouped(docs, share=0.5)
     reach = length - length // 2
     width = reach + length
 
@@ -164,11 +164,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
                   (("pieces", np.uint64), ("origins", np.int32), ("sizes", np.int32), ("twice", bool), ("content", np.uint8))}
         sizes, shift = joined["sizes"], reach - joined["origins"]
         counts = [len(p) // 8 for p in table["pieces"].to_pylist()]
-        rows = np.full((len(sizes), width), _PAD, np.uint16)
-        begin = np.cumsum(sizes, dtype=np.int64) - sizes
-        line = np.repeat(np.arange(len(sizes)), sizes)
-        rows[line, np.arange(len(line)) - begin[line] + shift[line]] = joined["content"]
-        first, last = repeated_columns(rows, length, reach + 1)
+        by_column, begin = np.full((width, len(sizes)), _PAD, np.uint16), 0
+        for i, (at, size) in enumerate(zip(shift.tolist(), sizes.tolist())):
+            by_column[at:at + size, i] = joined["content"][begin:begin + size]
+            begin += size
+        first, last = repeated_columns(by_column, length, reach + 1)
         twice = joined["twice"]
         first = np.where(twice, shift, first)
         last = np.where(twice, np.minimum(reach, shift + sizes - length), last)

@@ -9,6 +9,8 @@ entry a group.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,11 +20,14 @@ GROUP_BYTES = 8_000_000
 FLAGS = "group bigint, bucket bigint, flags binary"
 
 
-def grouped(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text`` and ``group`` of each document, and the number of groups."""
+def grouped(docs: DataFrame, share: float = 1.0) -> tuple[DataFrame, int]:
+    """``doc_id``, ``text`` and ``group`` of each document, and the number of groups.
+
+    Groups hold ``share`` times ``GROUP_BYTES`` of text on average.
+    """
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = own.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    groups = max(1, -(-size // GROUP_BYTES))
+    groups = max(1, math.ceil(size / (share * GROUP_BYTES)))
     return own.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))), groups
 
 
