@@ -161,13 +161,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def sort_columns(table: pa.Table) -> pa.Table:
         joined = {n: np.frombuffer(b"".join(table[n].to_pylist()), t) for n, t in
-                  (("pieces", np.uint64), ("origins", np.int32), ("sizes", np.int32), ("twice", bool), ("content", np.uint8))}
+                  (("pieces", np.uint64), ("origins", np.int32), ("sizes", np.int32), ("twice", bool))}
         sizes, shift = joined["sizes"], reach - joined["origins"]
         counts = [len(p) // 8 for p in table["pieces"].to_pylist()]
-        by_column, begin = np.full((width, len(sizes)), _PAD, np.uint16), 0
-        for i, (at, size) in enumerate(zip(shift.tolist(), sizes.tolist())):
-            by_column[at:at + size, i] = joined["content"][begin:begin + size]
-            begin += size
+        by_column, i = np.full((width, len(sizes)), _PAD, np.uint16), 0
+        for cell, n in zip(table["content"], counts):  # read in place: a shared passage can make this large
+            content, begin = np.frombuffer(cell.as_buffer(), np.uint8), 0
+            for i in range(i, i + n):
+                by_column[shift[i]:shift[i] + sizes[i], i] = content[begin:begin + sizes[i]]
+                begin += sizes[i]
+            i += 1
         first, last = repeated_columns(by_column, length, reach + 1)
         twice = joined["twice"]
         first = np.where(twice, shift, first)
