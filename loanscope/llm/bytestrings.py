@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanscope.llm.exchange import blocks, flagged, grouped, in_buckets, met_elsewhere
-from loanscope.llm.text import slices, span_hashes, utf8
+from loanscope.llm.text import mixed, slices, span_hashes, utf8
 
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, removed array<struct<start:int,end:int>>, kept binary"
 SLICE_BYTES = 1_000_000  # every byte of a slice takes some hundred bytes of working memory
@@ -49,7 +49,7 @@ def _anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     doc = np.searchsorted(at, np.arange(len(least)), side="right")
     least = least[np.arange(len(least)) + length <= at[np.minimum(doc, len(at) - 1)]]
     places = np.unique(least[np.append(True, least[1:] != least[:-1])]).astype(np.int64) if len(least) else least.astype(np.int64)
-    return places, hashes[places]
+    return places, mixed(hashes[places])  # anchors are small hashes: mixed anew, they fill all buckets alike
 
 
 def _surroundings(table: pa.Table, length: int):
