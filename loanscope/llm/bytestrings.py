@@ -8,6 +8,10 @@ together one column at a time from right to left: each round puts one more
 symbol in front of every suffix, which updates their order, the transform of
 the collection (the column read in that order) and the lengths of common
 prefixes. A start is repeated where a neighbour shares the full length.
+
+A passage that very many documents share gives one anchor very many
+surroundings. Strings at such anchors are compared by 64-bit hashes instead,
+which are dealt out one by one, so no task has to hold them together.
 """
 
 from __future__ import annotations
@@ -52,6 +56,30 @@ def _anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     return places, mixed(hashes[places])  # anchors are small hashes: mixed anew, they fill all buckets alike
 
 
+def _string_hashes(data: np.ndarray, at: np.ndarray, length: int, near: np.ndarray | None = None):
+    """Starts and hashes of all strings that lie within one text, or of those that hold a place of ``near``."""
+    wanted = np.arange(len(data)) + length <= np.repeat(at[1:], np.diff(at))
+    if near is not None:
+        edges = np.zeros(len(data) + 1, np.int64)
+        np.add.at(edges, np.maximum(near - (length - length // 2), 0), 1)
+        np.add.at(edges, near + 1, -1)
+        wanted &= np.cumsum(edges[:-1]) > 0
+    starts = np.flatnonzero(wanted)
+    return starts, span_hashes(data, starts, starts + length)
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are among the sorted ``known`` ones; a table of their low bits rules out most at once."""
+    low = np.uint64((1 << 20) - 1)
+    seen = np.zeros(1 << 20, bool)
+    seen[known & low] = True
+    maybe = np.flatnonzero(seen[values & low])
+    i = np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)
+    out = np.zeros(len(values), bool)
+    out[maybe] = known[i] == values[maybe]
+    return out
+
+
 def _surroundings(table: pa.Table, length: int):
     """For each slice: rows before it, bytes, text offsets, and every anchor's place, hash and surroundings.
 
@@ -115,7 +143,7 @@ def repeated_columns(by_column: np.ndarray, length: int, columns: int) -> tuple[
     return first, last
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 400, most_surroundings: int = 2000) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes (null: empty) and strings never cross documents.
@@ -123,20 +151,23 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     the input. Returns one row per document: ``doc_id``, ``n_bytes``,
     ``n_removed``, the ``removed`` maximal byte spans (end exclusive) and the
     ``kept`` bytes, which may begin inside a character. Other columns are
-    ignored; texts shorter than ``length`` are kept whole.
+    ignored; texts shorter than ``length`` are kept whole. Anchors with more than
+    ``most_surroundings`` different surroundings are compared by hashes; the
+    result is the same.
     """
     own, groups = grouped(docs, share=0.5)
     reach = length - length // 2
     width = reach + length
 
     def send(table: pa.Table) -> pa.Table:
-        found = [s[4] for s in _surroundings(table, length)]
-        hashes = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-        return blocks(table["group"][0].as_py(), hashes, groups)
+        found = [(s[4], s[7]) for s in _surroundings(table, length)]
+        hashes, pieces = (np.concatenate(f) for f in zip(*found))
+        hashes, different = np.unique(hashes[np.unique(pieces, return_index=True)[1]], return_counts=True)
+        return blocks(table["group"][0].as_py(), hashes, groups, different)
 
     def send_surroundings(table: pa.Table, answers: pa.Table) -> pa.Table:
-        names = ["group", "bucket", "pieces", "origins", "sizes", "twice", "content"]
-        kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 5
+        names = ["group", "bucket", "pieces", "origins", "sizes", "twice", "content", "strings", "again"]
+        kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 7
         parts = list(_surroundings(table, length)) if table.num_rows else []
         if not sum(len(p[3]) for p in parts):
             return pa.table([pa.array([], k) for k in kinds], names=names)
@@ -144,52 +175,63 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         of = np.repeat(np.arange(len(parts)), [len(p[3]) for p in parts])
         hashes, left, right, piece = (np.concatenate([p[i] for p in parts]) for i in (4, 5, 6, 7))
         distinct, back, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        wanted = (flagged(distinct, answers, groups) | (counts > 1))[back]
+        elsewhere, heavy = flagged(distinct, answers, groups, kinds=2)
+        wanted, heavy = ((elsewhere | (counts > 1)) & ~heavy)[back], heavy[back]
+        strings, again = np.unique(np.concatenate(
+            [_string_hashes(p[1], p[2], length, places[heavy & (of == i)])[1] for i, p in enumerate(parts)]
+            if heavy.any() else [np.zeros(0, np.uint64)]), return_counts=True)
+        strings_at = in_buckets(strings, groups)
         _, one, times = np.unique(piece[wanted], return_index=True, return_counts=True)
         chosen = np.flatnonzero(wanted)[one]
         order = np.argsort(hashes[chosen], kind="stable")
         chosen, times = chosen[order], times[order]
         at = in_buckets(hashes[chosen], groups)
         rows = []
-        for b in np.flatnonzero(np.diff(at)):
-            c = chosen[at[b]:at[b + 1]]
+        for b in np.flatnonzero(np.diff(at) + np.diff(strings_at)):
+            c, s = chosen[at[b]:at[b + 1]], slice(strings_at[b], strings_at[b + 1])
             rows.append((table["group"][0].as_py(), b, piece[c].tobytes(), (places[c] - left[c]).astype(np.int32).tobytes(),
                          (right[c] - left[c]).astype(np.int32).tobytes(), (times[at[b]:at[b + 1]] > 1).tobytes(),
-                         b"".join(parts[of[i]][1][left[i]:right[i]].tobytes() for i in c)))
+                         b"".join(parts[of[i]][1][left[i]:right[i]].tobytes() for i in c),
+                         strings[s].tobytes(), (again[s] > 1).tobytes()))
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else
                         [pa.array([], k) for k in kinds], names=names)
 
     def sort_columns(table: pa.Table) -> pa.Table:
         joined = {n: np.frombuffer(b"".join(table[n].to_pylist()), t) for n, t in
-                  (("pieces", np.uint64), ("origins", np.int32), ("sizes", np.int32), ("twice", bool))}
+                  (("pieces", np.uint64), ("origins", np.int32), ("sizes", np.int32), ("twice", bool),
+                   ("strings", np.uint64), ("again", bool))}
         sizes, shift = joined["sizes"], reach - joined["origins"]
         counts = [len(p) // 8 for p in table["pieces"].to_pylist()]
-        by_column, i = np.full((width, len(sizes)), _PAD, np.uint16), 0
+        by_column, done = np.full((width, len(sizes)), _PAD, np.uint16), 0
         for cell, n in zip(table["content"], counts):  # read in place: a shared passage can make this large
             content, begin = np.frombuffer(cell.as_buffer(), np.uint8), 0
-            for i in range(i, i + n):
+            for i in range(done, done + n):
                 by_column[shift[i]:shift[i] + sizes[i], i] = content[begin:begin + sizes[i]]
                 begin += sizes[i]
-            i += 1
+            done += n
         first, last = repeated_columns(by_column, length, reach + 1)
         twice = joined["twice"]
         first = np.where(twice, shift, first)
         last = np.where(twice, np.minimum(reach, shift + sizes - length), last)
         # As offsets from the anchor: where the repeated stretch begins and ends.
         edges = np.stack([first - reach, last - reach + length], axis=1).astype(np.int32)
-        out, a = [], 0
-        for group, n in zip(table["group"].to_pylist(), counts):
+        _, back, senders = np.unique(joined["strings"], return_inverse=True, return_counts=True)
+        repeated = joined["again"] | (senders > 1)[back]
+        out, a, b = [], 0, 0
+        for group, n, m in zip(table["group"].to_pylist(), counts, (len(s) // 8 for s in table["strings"].to_pylist())):
             hit = first[a:a + n] >= 0
-            out.append((group, joined["pieces"][a:a + n][hit].tobytes(), edges[a:a + n][hit].tobytes()))
-            a += n
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))],
-                        names=["group", "pieces", "edges"])
+            out.append((group, joined["pieces"][a:a + n][hit].tobytes(), edges[a:a + n][hit].tobytes(),
+                        joined["strings"][b:b + m][repeated[b:b + m]].tobytes()))
+            a, b = a + n, b + m
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                        names=["group", "pieces", "edges", "strings"])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = np.frombuffer(b"".join(answers["pieces"].to_pylist()), np.uint64)
         edges = np.frombuffer(b"".join(answers["edges"].to_pylist()), np.int32).reshape(-1, 2)
         order = np.argsort(pieces)
         pieces, edges = pieces[order], edges[order]
+        strings = np.unique(np.frombuffer(b"".join(answers["strings"].to_pylist()), np.uint64))
         names, rows = table["doc_id"].to_pylist(), []
         for row, data, at, places, _, _, _, piece in _surroundings(table, length):
             depth = np.zeros(len(data) + 1, np.int64)
@@ -198,6 +240,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
                 hit = pieces[i] == piece
                 np.add.at(depth, places[hit] + edges[i[hit], 0], 1)
                 np.add.at(depth, places[hit] + edges[i[hit], 1], -1)
+            if len(strings):
+                starts, hashes = _string_hashes(data, at, length)
+                starts = starts[_among(hashes, strings)]
+                depth[:-1] += np.bincount(starts, minlength=len(data))
+                depth += np.bincount(starts + length, minlength=len(data) + 1) * -1
             gone = np.cumsum(depth[:-1]) > 0
             for k in range(len(at) - 1):
                 own_gone, text = gone[at[k]:at[k + 1]], data[at[k]:at[k + 1]]
@@ -210,9 +257,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else
                         [pa.array([], k) for k in kinds], names=["doc_id", "n_bytes", "n_removed", "removed", "kept"])
 
-    answers = met_elsewhere(own.groupBy("group").applyInArrow(send, "group bigint, bucket bigint, hashes binary"))
+    answers = met_elsewhere(own.groupBy("group").applyInArrow(
+        send, "group bigint, bucket bigint, hashes binary, weights binary"), heavy=most_surroundings)
     found = (own.groupBy("group").cogroup(answers.groupBy("group"))
              .applyInArrow(send_surroundings, "group bigint, bucket bigint, pieces binary, origins binary, "
-                                              "sizes binary, twice binary, content binary")
-             .groupBy("bucket").applyInArrow(sort_columns, "group bigint, pieces binary, edges binary"))
+                                              "sizes binary, twice binary, content binary, strings binary, again binary")
+             .groupBy("bucket").applyInArrow(sort_columns, "group bigint, pieces binary, edges binary, strings binary"))
     return own.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(remove, RESULT)

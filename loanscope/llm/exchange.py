@@ -37,33 +37,47 @@ def in_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(hashes, np.array(edges, np.uint64)), len(hashes))
 
 
-def blocks(group: int, hashes: np.ndarray, buckets: int) -> pa.Table:
-    """A group's sorted distinct hashes, shortened to 32 bits beside the bucket's number."""
+def blocks(group: int, hashes: np.ndarray, buckets: int, weights: np.ndarray | None = None) -> pa.Table:
+    """A group's sorted distinct hashes, shortened to 32 bits beside the bucket's number.
+
+    ``weights``, if given, go along as 16-bit numbers, larger ones as the largest of these.
+    """
     at = in_buckets(hashes, buckets)
     filled = np.flatnonzero(np.diff(at))
     short = hashes.astype(np.uint32)
-    return pa.table({"group": pa.array(np.full(len(filled), group)), "bucket": pa.array(filled),
+    sent = pa.table({"group": pa.array(np.full(len(filled), group)), "bucket": pa.array(filled),
                      "hashes": pa.array([short[at[b]:at[b + 1]].tobytes() for b in filled], pa.binary())})
+    if weights is None:
+        return sent
+    small = np.minimum(weights, 65535).astype(np.uint16)
+    return sent.append_column("weights", pa.array([small[at[b]:at[b + 1]].tobytes() for b in filled], pa.binary()))
 
 
-def met_elsewhere(sent: DataFrame) -> DataFrame:
-    """For every block, a bit for each hash that at least one other group sent too."""
+def met_elsewhere(sent: DataFrame, heavy: int | None = None) -> DataFrame:
+    """For every block, a bit for each hash that at least one other group sent too.
+
+    With ``heavy``, as many bits follow for the hashes whose weights sum up to more than that.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         own = [np.frombuffer(b, np.uint32) for b in table["hashes"].to_pylist()]
         sizes = [len(o) for o in own]
         _, back, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
         flags = np.split(counts[back] > 1, np.cumsum(sizes)[:-1])
+        if heavy is not None:
+            weights = np.frombuffer(b"".join(table["weights"].to_pylist()), np.uint16)
+            much = np.split((np.bincount(back, weights) > heavy)[back], np.cumsum(sizes)[:-1])
+            flags = [np.concatenate(f) for f in zip(flags, much)]
         return pa.table({"group": table["group"], "bucket": table["bucket"],
                          "flags": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(compare, FLAGS)
 
 
-def flagged(hashes: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
-    """The answers to a group's blocks as one mask over its sorted distinct hashes."""
-    at, mask = in_buckets(hashes, buckets), np.zeros(len(hashes), bool)
+def flagged(hashes: np.ndarray, answers: pa.Table, buckets: int, kinds: int = 1) -> np.ndarray:
+    """The answers to a group's blocks as one mask over its sorted distinct hashes, or as ``kinds`` masks."""
+    at, mask = in_buckets(hashes, buckets), np.zeros((kinds, len(hashes)), bool)
     for b, flags in zip(answers["bucket"].to_pylist(), answers["flags"].to_pylist()):
         size = at[b + 1] - at[b]
-        mask[at[b]:at[b + 1]] = np.unpackbits(np.frombuffer(flags, np.uint8), count=size)
-    return mask
+        mask[:, at[b]:at[b + 1]] = np.unpackbits(np.frombuffer(flags, np.uint8), count=kinds * size).reshape(kinds, size)
+    return mask[0] if kinds == 1 else mask

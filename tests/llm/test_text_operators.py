@@ -77,12 +77,12 @@ def test_repeated_windows_against_plain_version(spark, small_groups, width):
     assert all(sum(s.end - s.start for s in r.removed) == r.n_removed for r in rows)
 
 
-@pytest.mark.parametrize("length", [20, 33])
-def test_repeated_strings_against_plain_version(spark, small_groups, length):
+@pytest.mark.parametrize("length, most", [(20, 2000), (33, 2000), (20, 2), (33, 5), (33, 0)])
+def test_repeated_strings_against_plain_version(spark, small_groups, length, most):
     texts = mixed_texts(length)
     raw = [(t or "").encode() for t in texts]
     counts = Counter(t[i:i + length] for t in raw for i in range(len(t) - length + 1))
-    rows = remove_repeated_strings(table(spark, texts), length).collect()
+    rows = remove_repeated_strings(table(spark, texts), length, most).collect()
     assert len(rows) == len(texts)
     for r in rows:
         text = raw[r.doc_id]
