@@ -37,7 +37,7 @@ def feature_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feature_file(spark, table_path(data_dir, "feature_rows"))
 
 
-def _filled(c: str):
+def filled(c: str):
     """A feature as a double with null and NaN replaced by 0."""
     value = F.col(c).cast("double")
     return F.coalesce(F.when(~F.isnan(value), value), F.lit(0.0)).alias(c)
@@ -46,7 +46,7 @@ def _filled(c: str):
 def filled_feature_rows(spark: SparkSession, data_dir: str, row_index: bool = True) -> DataFrame:
     """row_index (if asked for), the five features with null as 0, and status with null as 0."""
     df = read_feature_file(spark, table_path(data_dir, "feature_rows"), row_index)
-    return df.select(*[KEY] * row_index, *[_filled(c) for c in FEATURE_COLUMNS],
+    return df.select(*[KEY] * row_index, *[filled(c) for c in FEATURE_COLUMNS],
                      F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
 
 
@@ -61,7 +61,7 @@ def loan_training_rows(spark: SparkSession, data_dir: str,
 def rows_from_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """Training rows from a written feature table, keyed by file position."""
     df = with_file_row_index(spark.read.parquet(latest_path(spark, path) or path))
-    return df.select(KEY, *[_filled(c) for c in FEATURE_COLUMNS],
+    return df.select(KEY, *[filled(c) for c in FEATURE_COLUMNS],
                      F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
 
 
