@@ -175,11 +175,12 @@ def _metrics_row(spark: SparkSession, report: DataFrame, n_balanced: int, n_trai
 
 def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
                    split_first: bool = False, force: bool = False,
-                   test_size: float = TEST_SIZE, seed: int = SEED, k: int = K) -> DataFrame:
+                   test_size: float = TEST_SIZE, seed: int = SEED, k: int = K,
+                   features: list[str] = FEATURE_COLUMNS, label: str = LABEL) -> DataFrame:
     """Oversample, split, fit, evaluate and save; returns the one-row report.
 
-    ``rows`` holds a unique non-negative ``row_index``, the five features
-    and ``status``. With ``split_first`` only the training side is
+    ``rows`` holds a unique non-negative ``row_index``, the features and the
+    label, all filled. With ``split_first`` only the training side is
     oversampled and the forest is measured on untouched real rows. An
     existing model at ``model_path`` is kept (and evaluated) unless
     ``force``.
@@ -188,34 +189,34 @@ def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
     # The rows feed several small driver-side steps (class counts, the
     # neighbour tree's sample, cell boxes); cut the lineage once so the
     # feature job behind them runs once.
-    rows = rows.select(KEY, *FEATURE_COLUMNS, LABEL).checkpoint()
-    counts = class_counts(rows, LABEL)
+    rows = rows.select(KEY, *features, label).checkpoint()
+    counts = class_counts(rows, label)
     if split_first:
-        split = stratified_split(rows, KEY, LABEL, test_size, seed, counts).checkpoint()
+        split = stratified_split(rows, KEY, label, test_size, seed, counts).checkpoint()
         train_real = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         quotas = holdout_quotas(counts, test_size)
         train_counts = {c: n - quotas[c] for c, n in counts.items()}
         first_new = (rows.agg(F.max(KEY)).first()[0] or -1) + 1
-        train = smote(spark, train_real, KEY, LABEL, FEATURE_COLUMNS, k, seed,
+        train = smote(spark, train_real, KEY, label, features, k, seed,
                       counts=train_counts, first_new_key=first_new).checkpoint()
         n_balanced = max(train_counts.values()) * len(train_counts)
         n_train, n_test = n_balanced, sum(quotas.values())
     else:
-        balanced = smote(spark, rows, KEY, LABEL, FEATURE_COLUMNS, k, seed, counts=counts)
+        balanced = smote(spark, rows, KEY, label, features, k, seed, counts=counts)
         n_balanced = max(counts.values()) * len(counts)
         bal_counts = {c: max(counts.values()) for c in counts}
-        split = stratified_split(balanced, KEY, LABEL, test_size, seed, bal_counts).checkpoint()
+        split = stratified_split(balanced, KEY, label, test_size, seed, bal_counts).checkpoint()
         train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         n_test = sum(holdout_quotas(bal_counts, test_size).values())
         n_train = n_balanced - n_test
 
     if force or not model_exists(spark, model_path):
-        model = fit_forest(train, FEATURE_COLUMNS, LABEL, seed)
+        model = fit_forest(train, features, label, seed)
         save_model(model, model_path)
     model = load_model(model_path, spark)
-    report = M.classification_report(predict(model, test), LABEL, "prediction")
+    report = M.classification_report(predict(model, test), label, "prediction")
     return _metrics_row(spark, report, n_balanced, n_train, n_test)
 
 
