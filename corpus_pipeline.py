@@ -19,23 +19,43 @@ from loanscope.llm.toxicity import fit_toxicity, toxic_documents
 from loanscope.sources.tables import table_path
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts under a hash of id and text, so that rows sharing an id, or without one, are judged apart."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key in ``_keyed`` is among ``rejected``."""
+    keys = rejected.select(F.col("doc_id").alias("__rejected")).distinct()
+    return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys["__rejected"], "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by the labels of the folder."""
     model = fit_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    toxic = toxic_documents(docs, model).filter("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, toxic_documents(_keyed(docs), model).filter("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    others = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Of rows that repeat with the same id and text, one stays. Rows without an id
+    are compared with each other by their exact text only.
+    """
+    groups = saved(near_duplicates(docs), "groups")
+    others = groups.filter("doc_id <> component_id").select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy(F.col("doc_id").alias("__id")).count().filter("count > 1").select("__id")
+    if repeated.isEmpty():
+        return kept
+    same = kept["doc_id"].eqNullSafe(repeated["__id"])
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, copied or reworded."""
-    leaks = leaked_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, leaked_passages(_keyed(docs), spark.read.parquet(table_path(sf_dir, "benchmark"))))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"\w+")
 _SPAN = "struct<kind:string,start:int,end:int>"
+_KEY = "struct<doc_id:bigint,text:bigint>"
 
 
 def _luhn(digits: str) -> bool:
@@ -60,7 +61,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((start, 0, m.end()))
             free = m.end()
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
@@ -91,6 +92,11 @@ def _nearby(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     return out
 
 
+def _key(docs: DataFrame):
+    """A row's id and a hash of its text, so that texts sharing an id, or without one, stay apart."""
+    return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"].cast("string")).alias("text"))
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     near = [("value", pa.int64()), ("setting", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
     span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
@@ -104,10 +110,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
                     spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
                     terms.append(_nearby(text, found) if found else [])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(spans, pa.list_(pa.struct(span))), pa.array(terms, pa.list_(pa.struct(near)))],
-                    ["doc_id", "spans", "near"])
+                    [part["key"], pa.array(spans, pa.list_(pa.struct(span))), pa.array(terms, pa.list_(pa.struct(near)))],
+                    ["key", "spans", "near"])
 
-    return docs.mapInArrow(scan, f"doc_id bigint, spans array<{_SPAN}>, near array<struct<value:bigint,"
+    return docs.mapInArrow(scan, f"key {_KEY}, spans array<{_SPAN}>, near array<struct<value:bigint,"
                                  "setting:bigint,term:bigint,start:int,end:int>>")
 
 
@@ -149,33 +155,38 @@ def private_spans(docs: DataFrame, min_settings: int = 3, threshold: float = 0.5
     A ``term`` lies within eight words of a mention of a value with which it occurs in
     at least ``min_settings`` different surroundings, and discloses at least
     ``threshold`` of that value's information. Copies of a text share their
-    surroundings and count once. Null and empty texts have no spans.
+    surroundings and count once. Null and empty texts have no spans. Every row is
+    judged by its own text, also where rows share an id or have none.
     """
-    own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _keyed_spans(docs, min_settings, threshold).select("key.doc_id", "spans")
+
+
+def _keyed_spans(docs: DataFrame, min_settings: int, threshold: float) -> DataFrame:
+    own = docs.select(_key(docs).alias("key"), docs["text"].cast("string").alias("text"))
     found = saved(_mentions(own), "mentions")
-    near = found.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
+    near = found.select("key", F.explode("near").alias("n")).select("key", "n.*")
     # One row per surroundings first, so that a value copied many times is not counted in one place.
-    once = near.groupBy("value", "term", "setting").agg(F.countDistinct("doc_id").alias("n"))
+    once = near.groupBy("value", "term", "setting").agg(F.countDistinct("key").alias("n"))
     pairs = saved(once.groupBy("value", "term").agg(F.count(F.lit(1)).alias("settings"), F.sum("n").alias("n_both"))
                   .filter(F.col("settings") >= min_settings), "pairs")
     base = F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), F.array_position(F.lit(list(KINDS)), s["kind"]).alias("at"), s["end"].alias("end"),
         s["kind"].alias("kind"), F.lit(1.0).alias("disclosure")))
     if pairs.isEmpty():
-        spans = found.select("doc_id", base.alias("all"))
+        spans = found.select("key", base.alias("all"))
     else:
         total = found.count()
-        values = near.groupBy("value").agg(F.countDistinct("doc_id").alias("n_value"))
+        values = near.groupBy("value").agg(F.countDistinct("key").alias("n_value"))
         told = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / F.log(total / F.col("n_value"))
         telling = (pairs.join(_document_frequencies(own, pairs), "term").join(values, "value")
                    .filter(F.col("n_value") < total).select("value", "term", told.alias("disclosure"))
                    .filter(F.col("disclosure") >= threshold))
-        terms = (near.join(telling, ["value", "term"]).groupBy("doc_id", "start", "end")
-                 .agg(F.max("disclosure").alias("disclosure")).groupBy("doc_id").agg(F.collect_list(F.struct(
+        terms = (near.join(telling, ["value", "term"]).groupBy("key", "start", "end")
+                 .agg(F.max("disclosure").alias("disclosure")).groupBy("key").agg(F.collect_list(F.struct(
                      "start", F.lit(len(KINDS)).cast("bigint").alias("at"), "end", F.lit("term").alias("kind"), "disclosure")).alias("terms")))
-        spans = found.join(terms, "doc_id", "left").select("doc_id", F.when(
+        spans = found.join(terms, "key", "left").select("key", F.when(
             F.col("terms").isNull(), base).otherwise(F.concat(base, "terms")).alias("all"))
-    return spans.select("doc_id", F.transform(F.array_sort("all"), lambda s: F.struct(
+    return spans.select("key", F.transform(F.array_sort("all"), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["disclosure"].alias("disclosure"))).alias("spans"))
 
 
@@ -196,15 +207,16 @@ def sanitised(text: str | None, spans, remove_above: float = 0.8) -> str | None:
 
 
 def sanitise_documents(docs: DataFrame, min_settings: int = 3, threshold: float = 0.5) -> DataFrame:
-    """``docs`` with personal data and disclosing terms replaced in ``text``; other columns stay."""
-    spans = private_spans(docs, min_settings, threshold).select(F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
+    """``docs`` with personal data and disclosing terms replaced in ``text``; rows and other columns stay."""
+    spans = (_keyed_spans(docs, min_settings, threshold).filter(F.size("spans") > 0).dropDuplicates(["key"])
+             .select(F.col("key").alias("__key"), F.col("spans").alias("__spans")))
     kept = docs.columns
-    joined = docs.join(spans, docs["doc_id"] == spans["__doc"], "left")
+    joined = docs.join(spans, _key(docs) == spans["__key"], "left")
 
     @F.pandas_udf("string")
     def clean(texts, found):
         return texts.combine(found, sanitised)
 
-    plain = F.coalesce(F.size("__spans"), F.lit(0)) <= 0
+    plain = F.col("__spans").isNull()
     touched = joined.filter(~plain).withColumn("text", clean("text", "__spans")).select(kept)
     return joined.filter(plain).select(kept).unionByName(touched)

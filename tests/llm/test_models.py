@@ -144,3 +144,24 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         kept = after
     packed = corpus_pipeline.run(spark, sf0001).select("doc_id").distinct().toPandas()
     assert isinstance(packed, pd.DataFrame) and set(packed["doc_id"]) == {r.doc_id for r in kept.select("doc_id").collect()}
+
+
+def test_stages_judge_rows_that_share_an_id_apart(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
+    common = made_up_words(11, 60)
+    plain = [" ".join(random.Random(i).choices(common, k=40)) for i in range(5)]
+    told = f"{plain[3]} write to someone@example.com"  # made up for the test
+    rows = [(1, plain[0]), (1, plain[0]), (1, plain[1]), (2, plain[0]), (3, plain[2]), (None, told),
+            (None, told), (None, plain[4]), (4, None), (5, "")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.unionByName(made, allowMissingColumns=True)
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
+    left = [(r.doc_id, r.text) for r in once.collect()]
+    assert sorted(left, key=str) == sorted([(1, plain[0]), (1, plain[1]), (3, plain[2]), (None, told), (None, plain[4]),
+                                            (4, None)], key=str)
+    clean = sorted(((r.doc_id, r.text) for r in corpus_pipeline.remove_personal_data(spark, docs, sf0001).collect()), key=str)
+    assert clean == sorted([(i, t and t.replace("someone@example.com", "[email]")) for i, t in rows], key=str)
+
+
+def test_pipeline_over_odd_rows(spark, odd):
+    assert corpus_pipeline.run(spark, odd).count() > 0

@@ -197,6 +197,11 @@ def test_patterns_against_plain_expressions():
             if checks[k](m[0], re.sub("[^0-9]", "", m[0])))
 
 
+def test_very_long_numbers_are_no_addresses():
+    assert pattern_spans("1.2.3." + "9" * 5000) == []
+    assert pattern_spans("1.2.3." + "0" * 5000 + "7") == [(0, 1, 5007)]
+
+
 def test_disclosing_terms_go_with_the_value(spark):
     # Names and addresses are made up for the test.
     pick = random.Random(3)
