@@ -1,8 +1,13 @@
 """Request parsing, lookups and responses."""
 
+import re
+
 import pytest
 
 from loanscope.functions.requests import body_ids
+from loanscope.operators.merge import applicable_drop_rows, latest_drop_rows, merge_drop
+from loanscope.operators.snapshot import latest_snapshot
+from loanscope.plans import drops as D
 from loanscope.plans import oracle
 from loanscope.plans import requests as R
 from tests.helpers import assert_same_rows, duck
@@ -50,3 +55,26 @@ def test_feature_responses_fold_lookups(spark, sf001):
     got = {r.request_id: {k: [round(x, 6) for x in v] for k, v in r.response.items()}
            for r in R.feature_responses(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_replay_equals_a_full_rebuild_of_each_day(spark, request, which):
+    d = request.getfixturevalue(which)
+    replayed = R.replay_requests(spark, d).toPandas()
+    log = R.request_log(spark, d).toPandas().groupby("request_id")["received_at"].min().dt.date
+    replayed["day"] = replayed["request_id"].map(log)
+    assert not replayed.duplicated(["request_id", "pos"]).any()
+    assert len(replayed) == R.valid_requests(spark, d, None).where("pos is not null").count()
+    lines, history = D.drop_lines(spark, d), D.history(spark, d)
+    names = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    days = sorted(replayed["day"].unique())
+    for day in {days[0], days[len(days) // 2], days[-1]}:
+        before = [n for n in names if re.search(r"\d{4}-?\d\d-?\d\d", n)[0].replace("-", "") < day.strftime("%Y%m%d")]
+        merged = merge_drop(history, latest_drop_rows(applicable_drop_rows(lines.where(lines.file_name.isin(before)))))
+        known = {r.id: r for r in latest_snapshot(merged, str(day)).collect()}
+        for r in replayed[replayed["day"] == day].itertuples():
+            if r.id in known:
+                assert r.loan_id == known[r.id].loan_id
+                assert list(r.features) == pytest.approx(list(known[r.id])[2:])
+            else:
+                assert r.loan_id != r.loan_id and len(r.features) == 0
