@@ -25,8 +25,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose key in ``_keyed`` is among ``rejected``."""
-    keys = rejected.select(F.col("doc_id").alias("__rejected")).distinct()
+    """``docs`` without the rows whose key in ``_keyed`` is among ``rejected``.
+
+    The keys are written first, so that Spark knows their size when it plans the
+    join and moves the texts only if the keys are too many to send to every task.
+    """
+    keys = saved(rejected.select(F.col("doc_id").alias("__rejected")).distinct(), "rejected")
     return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys["__rejected"], "left_anti")
 
 
@@ -43,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     are compared with each other by their exact text only.
     """
     groups = saved(near_duplicates(docs), "groups")
-    others = groups.filter("doc_id <> component_id").select("doc_id")
+    others = saved(groups.filter("doc_id <> component_id").select("doc_id"), "rejected")
     kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
     repeated = groups.groupBy(F.col("doc_id").alias("__id")).count().filter("count > 1").select("__id")
     if repeated.isEmpty():
