@@ -4,9 +4,11 @@ Passages of a few dozen words become TF-IDF vectors over the benchmark's
 vocabulary. A randomised singular value decomposition, summed up over all
 passages in one distributed pass, gives the strongest latent directions. They
 are what any text shares, so vectors are compared with those directions scaled
-down by their strength. Passages close to an item are then checked word by
-word: the longest common subsequence with the item, and with the item's
-answer, must cover most of it.
+down by their strength. An item that many documents hold makes its own words
+common, and some items have no others, so texts with three words in a row from
+an item are candidates too, however common the words are. Candidates are then
+checked word by word: the longest common subsequence with the item, and with
+the item's answer, must cover most of it.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.llm.text import slices, span_hashes, utf8, words
+from loanscope.llm.text import BASE, slices, span_hashes, utf8, words
 
 STEP = 16
+RUN = 3
 BLOCK_ITEMS = 5000
 DIRECTIONS = 32
 SPARE_DIRECTIONS = 8
@@ -89,6 +92,66 @@ def _strides(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(begin[:-1], sizes) + place // STEP, begin
 
 
+def _runs(terms: np.ndarray) -> np.ndarray:
+    """Hash of the ``RUN`` words from each word on, as far as there are as many."""
+    size = max(0, len(terms) - RUN + 1)
+    out = np.zeros(size, np.uint64)
+    for k in range(RUN):
+        out = out * BASE + terms[k:k + size].astype(np.uint64)
+    return out
+
+
+class RunIndex:
+    """Where the items have which ``RUN`` words in a row."""
+
+    def __init__(self, items: list[Item], min_common: float):
+        runs = [_runs(i.words) for i in items]
+        sizes = np.array([len(r) for r in runs])
+        every = np.concatenate(runs)
+        order = np.argsort(every, kind="stable")
+        self.runs, start = np.unique(every[order], return_index=True)
+        self.posted = np.append(start, len(every))
+        self.item = np.repeat(np.arange(len(items)), sizes)[order]
+        self.place = (np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
+        self.lengths = np.array([len(i.words) for i in items])
+        self.slack = self.lengths - np.ceil(self.lengths * min_common - 1e-9).astype(np.int64)
+        # A changed word breaks up to RUN runs; what is left lies in two neighbouring stretches at most.
+        self.least = np.maximum(1, (self.lengths - RUN + 2 - RUN * self.slack) // 2)
+
+    def stretches(self, terms: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Rows, items, and the words from and to which a row may hold the item, given runs they share.
+
+        A stretch has room for as many words put in or left out as an item may miss,
+        and shares as many runs as that many changes must leave.
+        """
+        if not len(self.runs) or len(terms) < RUN:
+            return (np.zeros(0, np.int64),) * 4
+        known = terms >= 0
+        at = np.flatnonzero(np.logical_and.reduce([known[k:len(terms) - RUN + 1 + k] for k in range(RUN)]))
+        run = _runs(terms)[at]
+        i = np.minimum(np.searchsorted(self.runs, run), len(self.runs) - 1)
+        hit = self.runs[i] == run
+        at, i = at[hit], i[hit]
+        row = np.searchsorted(first, at, side="right") - 1
+        inside = at + RUN <= first[row + 1]
+        at, i, row = at[inside], i[inside], row[inside]
+        times = self.posted[i + 1] - self.posted[i]
+        post = np.arange(times.sum()) + np.repeat(self.posted[i] - np.cumsum(times) + times, times)
+        item, row = self.item[post], np.repeat(row, times)
+        # Runs that put the item's first word at nearly the same place share a stretch.
+        width = self.slack[item] + 1
+        near = (np.repeat(at, times) - self.place[post]) // width
+        order = np.lexsort((near, item, row))
+        row, item, near, width = row[order], item[order], near[order], width[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (near[1:] != near[:-1])
+        enough = np.diff(np.append(np.flatnonzero(new), len(row))) >= self.least[item[new]]
+        row, item, low = (x[new][enough] for x in (row, item, near * width))
+        slack = self.slack[item]
+        return (row, item, np.maximum(first[row], low - slack),
+                np.minimum(first[row + 1], low + 2 * slack + self.lengths[item]))
+
+
 def _summed(values: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
     """Sums of rows with equal keys (keys in order)."""
     out = np.zeros((size, values.shape[1]), np.float32)
@@ -115,7 +178,10 @@ def _collected(table: DataFrame, size: int) -> np.ndarray:
 
 
 def _term_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Inverse document frequency of the vocabulary over all strides; terms in over a hundredth weigh nothing."""
+    """Inverse document frequency of the vocabulary over all strides.
+
+    Terms in over a hundredth weigh nothing: what they alone would show is found by words in a row.
+    """
     size = len(vocabulary)
 
     def count(batches):
@@ -189,9 +255,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0
 
     ``benchmark`` has ``item_id`` and ``text``. Returns one row per document and item
     found: ``doc_id``, ``item_id``, ``word`` (where the closest passage begins),
-    ``cosine``, and ``common`` and ``answer``, the shares of the item's and of its
-    answer's words that the passage has in the same order. Every passage of every
-    whole text is searched. Items are taken in blocks of 5000, so what tasks hold
+    ``cosine`` (null if only words in a row led to the item), and ``common`` and
+    ``answer``, the shares of the item's and of its answer's words that the passage
+    has in the same order. Every passage of every whole text is searched. Items are taken in blocks of 5000, so what tasks hold
     has a fixed size however large the benchmark is. Null and empty texts hold
     nothing; other columns are ignored.
     """
@@ -225,6 +291,21 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
     holder, product = holder[order], (np.concatenate([n for _, n in vectors]) * weights[term] ** 2)[order]
     posted = np.searchsorted(term[order], np.arange(len(vocabulary) + 1))
 
+    in_a_row = RunIndex(items, min_common)
+
+    def shares(i, text):
+        """Shares of an item's and of its answer's words in the text, or None if one is too small."""
+        own = items[i].words
+        text = text[np.isin(text, own)]
+        if len(text) < min_common * len(own):
+            return None
+        common = common_subsequence(own, text) / len(own)
+        if common < min_common:
+            return None
+        answer = own[items[i].answer:]
+        share = common_subsequence(answer, text) / len(answer)
+        return (common, share) if share >= min_answer else None
+
     def near_items(terms, stride, begin):
         """Passages of two strides (named by the first) and items with a cosine of ``min_cosine`` or more."""
         used = np.flatnonzero(terms >= 0)
@@ -263,16 +344,14 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
             high = np.minimum(first[row + 1], first[row] + word + 2 * STEP + lengths[item])
             best: dict[tuple[int, int], tuple] = {}
             for r, i, w, c, lo, hi in zip(*(x.tolist() for x in (row, item, word, cosine, low, high))):
-                own, text = items[i].words, terms[lo:hi]
-                text = text[np.isin(text, own)]
-                if len(text) < min_common * len(own):
-                    continue
-                common = common_subsequence(own, text) / len(own)
-                if common >= min_common and common > best.get((r, i), (0, 0, 0))[2]:
-                    answer = own[items[i].answer:]
-                    share = common_subsequence(answer, text) / len(answer)
-                    if share >= min_answer:
-                        best[r, i] = (w, c, common, share)
+                told = shares(i, terms[lo:hi])
+                if told and told[0] > best.get((r, i), (0, 0, 0))[2]:
+                    best[r, i] = (w, c, *told)
+            close = set(best)
+            for r, i, lo, hi in zip(*(x.tolist() for x in in_a_row.stretches(terms, first))):
+                told = None if (r, i) in close else shares(i, terms[lo:hi])
+                if told and told[0] > best.get((r, i), (0, 0, 0))[2]:
+                    best[r, i] = (lo - int(first[r]), None, *told)
             names = part["doc_id"].to_pylist()
             columns = list(zip(*((names[row], items[i].item_id, *v) for (row, i), v in best.items()))) or [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]

@@ -85,6 +85,23 @@ def test_leaks_copied_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in found} == planted
 
 
+def test_leaks_of_items_with_common_words_only(spark):
+    pick, pool, common = random.Random(5), made_up_words(5, 3000), made_up_words(6, 25)
+    items = [(0, " ".join(pick.choice(pool) for _ in range(36))), (1, " ".join(pick.choice(common) for _ in range(30)))]
+    rows, planted = [], set()
+    for i in range(600):
+        found = [pick.choice(common if pick.random() < 0.5 else pool) for _ in range(pick.randint(1, 80))]
+        if i % 3:
+            item = [pick.choice(pool) if i % 2 and pick.random() < 0.1 else w for w in items[i % 3 - 1][1].split()]
+            at = pick.randint(0, len(found))
+            found[at:at] = item
+            planted.add((i, i % 3 - 1))
+        rows.append((i, " ".join(found)))
+    found = leaked_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == planted
+
+
 def test_leaks_with_an_empty_side(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
