@@ -4,7 +4,8 @@ Passages of a few dozen words become TF-IDF vectors over the benchmark's
 vocabulary. A randomised singular value decomposition, summed up over all
 passages in one distributed pass, gives the strongest latent directions. They
 are what any text shares, so vectors are compared with those directions scaled
-down by their strength. An item that many documents hold makes its own words
+down by their strength. Long items are cut into pieces of a passage's length for
+this, since no single passage is close to all of a long item. An item that many documents hold makes its own words
 common, and some items have no others, so texts with three words in a row from
 an item are candidates too, however common the words are. Candidates are then
 checked word by word: the longest common subsequence with the item, and with
@@ -92,6 +93,12 @@ def _strides(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(begin[:-1], sizes) + place // STEP, begin
 
 
+def _pieces(items: list[Item]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The items' words in even pieces of one to two passages, and the item of each piece."""
+    cut = [np.array_split(i.words, max(1, len(i.words) // (2 * STEP))) for i in items]
+    return [p for own in cut for p in own], np.repeat(np.arange(len(items)), [len(own) for own in cut])
+
+
 def _runs(terms: np.ndarray) -> np.ndarray:
     """Hash of the ``RUN`` words from each word on, as far as there are as many."""
     size = max(0, len(terms) - RUN + 1)
@@ -278,14 +285,15 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
     if not items:
         return docs.sparkSession.createDataFrame([], schema)
     weights = _term_weights(docs, vocabulary)
-    vectors = [np.unique(i.words, return_counts=True) for i in items]
+    pieces, whole = _pieces(items)
+    vectors = [np.unique(p, return_counts=True) for p in pieces]
     lengths = np.array([len(i.words) for i in items])
     directions, damping = latent_directions(docs, vocabulary, weights)
     latent = (directions * weights[:, None] * np.sqrt(damping)).astype(np.float32)
-    known = np.stack([latent[i.words].sum(axis=0) for i in items])
+    known = np.stack([latent[p].sum(axis=0) for p in pieces])
     norms = np.sqrt(np.maximum([((weights[t] * n) ** 2).sum() for t, n in vectors] - (known ** 2).sum(1), 1e-9))
-    # For every term, the items that have it and the products of weights.
-    holder = np.repeat(np.arange(len(items)), [len(t) for t, _ in vectors])
+    # For every term, the pieces that have it and the products of weights.
+    holder = np.repeat(np.arange(len(pieces)), [len(t) for t, _ in vectors])
     term = np.concatenate([t for t, _ in vectors])
     order = np.argsort(term, kind="stable")
     holder, product = holder[order], (np.concatenate([n for _, n in vectors]) * weights[term] ** 2)[order]
@@ -306,8 +314,8 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
         share = common_subsequence(answer, text) / len(answer)
         return (common, share) if share >= min_answer else None
 
-    def near_items(terms, stride, begin):
-        """Passages of two strides (named by the first) and items with a cosine of ``min_cosine`` or more."""
+    def near_pieces(terms, stride, begin):
+        """Passages of two strides (named by the first) and pieces of items with a cosine of ``min_cosine`` or more."""
         used = np.flatnonzero(terms >= 0)
         used = used[weights[terms[used]] > 0]
         size = int(begin[-1])
@@ -320,28 +328,36 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
         mass[:-1] += mass[1:] * joined[1:]
         times = posted[found + 1] - posted[found]
         post = np.arange(times.sum()) + np.repeat(posted[found] - np.cumsum(times) + times, times)
-        key, value = np.repeat(place, times) * len(items) + holder[post], product[post]
+        key, value = np.repeat(place, times) * len(pieces) + holder[post], product[post]
         before = joined[np.repeat(place, times)]
-        key, value = np.append(key, key[before] - len(items)), np.append(value, value[before])
+        key, value = np.append(key, key[before] - len(pieces)), np.append(value, value[before])
         order = np.argsort(key)
         key, value = key[order], value[order]
         start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, int)
         shared = np.diff(np.append(start, len(key))) > 1
         total = (np.add.reduceat(value, start) if len(key) else value)[shared]
-        at, item = np.divmod(key[start[shared]], len(items))
-        dot = total - np.einsum("ij,ij->i", seen[at], known[item])
-        cosine = dot / (norms[item] * np.sqrt(np.maximum(mass[at] - (seen[at] ** 2).sum(1), 1e-9)))
+        at, piece = np.divmod(key[start[shared]], len(pieces))
+        dot = total - np.einsum("ij,ij->i", seen[at], known[piece])
+        cosine = dot / (norms[piece] * np.sqrt(np.maximum(mass[at] - (seen[at] ** 2).sum(1), 1e-9)))
         kept = cosine >= min_cosine
-        return at[kept], item[kept], cosine[kept]
+        return at[kept], piece[kept], cosine[kept]
 
     def search(batches):
         for part, terms, first in _slices_of_terms(batches, vocabulary):
             stride, begin = _strides(first)
-            at, item, cosine = near_items(terms, stride, begin)
-            row = np.searchsorted(begin, at, side="right") - 1
+            at, piece, cosine = near_pieces(terms, stride, begin)
+            row, item = np.searchsorted(begin, at, side="right") - 1, whole[piece]
             word = (at - begin[row]) * STEP
-            low = np.maximum(first[row], first[row] + word - lengths[item])
-            high = np.minimum(first[row + 1], first[row] + word + 2 * STEP + lengths[item])
+            # Passages close together, as seen from a long item, are checked at once; the closest names them.
+            width = np.maximum(1, lengths[item] // (4 * STEP)) * STEP
+            order = np.lexsort((-cosine, word // width, item, row))
+            row, item, word, cosine, width = (x[order] for x in (row, item, word, cosine, width))
+            new = np.ones(len(row), bool)
+            new[1:] = np.any([x[1:] != x[:-1] for x in (row, item, word // width)], axis=0)
+            row, item, word, cosine, width = (x[new] for x in (row, item, word, cosine, width))
+            begins = first[row] + word // width * width
+            low = np.maximum(first[row], begins - lengths[item])
+            high = np.minimum(first[row + 1], begins + width + STEP + lengths[item])
             best: dict[tuple[int, int], tuple] = {}
             for r, i, w, c, lo, hi in zip(*(x.tolist() for x in (row, item, word, cosine, low, high))):
                 told = shares(i, terms[lo:hi])

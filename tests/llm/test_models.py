@@ -102,6 +102,20 @@ def test_leaks_of_items_with_common_words_only(spark):
     assert {(r.doc_id, r.item_id) for r in found} == planted
 
 
+def test_leaks_of_long_items(spark):
+    pick, pool = random.Random(8), made_up_words(8, 20_000)
+    items = [(i, " ".join(pick.choice(pool) for _ in range(n))) for i, n in enumerate((500, 1500, 4000))]
+    rows = [(i, " ".join(pick.choice(pool) for _ in range(3000))) for i in range(60)]
+    for i, text in items:
+        own = text.split()
+        rows.append((100 + i, f"{rows[i][1]} {text} {rows[i + 1][1]}"))
+        # Stretched by a word after every second one, so that no three stay in a row.
+        rows.append((200 + i, " ".join(w if k % 2 == 0 else f"{w} {pick.choice(pool)}" for k, w in enumerate(own))))
+    found = leaked_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(h + i, i) for h in (100, 200) for i in range(3)}
+
+
 def test_leaks_with_an_empty_side(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
