@@ -90,7 +90,7 @@ def _sampled(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame
 
 
 def _document_counts(batches):
-    """Toxic and clean documents of each term, per slice of text; term 0 counts documents."""
+    """Toxic and clean documents of each term, per slice of text."""
     for batch in batches:
         for part in slices(batch):
             hashes, _, _, first, _, _ = _terms(part)
@@ -106,9 +106,8 @@ def _document_counts(batches):
             bad = np.add.reduceat(label, start, dtype=np.int64) if len(terms) else np.zeros(0, np.int64)
             every = np.diff(np.append(start, len(label)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(terms, np.uint64(0)).view(np.int64)),
-                 pa.array(np.append(bad, toxic.sum())),
-                 pa.array(np.append(every - bad, len(toxic) - toxic.sum()))], ["term", "bad", "good"])
+                [pa.array(terms.view(np.int64)), pa.array(bad.astype(np.int64)), pa.array((every - bad).astype(np.int64))],
+                ["term", "bad", "good"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000,
@@ -123,24 +122,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000
     telling and every document scores the share of toxic labels.
     """
     sample = _sampled(docs, labels, max_labelled)
-    counts = (sample.mapInArrow(_document_counts, "term bigint, bad bigint, good bigint")
-              .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
-    rows = counts.filter((F.col("term") == 0) | ((F.col("bad") >= min_documents)
-                                                 & (F.col("bad") > F.col("good")))).toPandas()
-    totals = rows[rows["term"] == 0]
-    n_bad, n_good = (int(totals["bad"].sum()), int(totals["good"].sum()))
+    n_bad, n_good = (int(n or 0) for n in sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
     share = (n_bad + 0.5) / (n_bad + n_good + 1)
     plain = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.01, 1.0, 0.0, math.log(share / (1 - share)))
-    rows = rows[rows["term"] != 0]
-    if not n_bad or not n_good or rows.empty:
+    if not n_bad or not n_good:
         return plain
-    alpha = prior * (rows["bad"] + rows["good"]).to_numpy() / (n_bad + n_good)
-    bad, good = rows["bad"].to_numpy() + alpha, rows["good"].to_numpy() + alpha
-    odds = np.log(bad / (n_bad + prior)) - np.log(good / (n_good + prior))
-    kept = odds / np.sqrt(1 / bad + 1 / good) >= min(min_z, 1e9)
-    if not kept.any():
+    counts = (sample.mapInArrow(_document_counts, "term bigint, bad bigint, good bigint")
+              .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    alpha = prior * (F.col("bad") + F.col("good")) / (n_bad + n_good)
+    odds = F.log(F.col("a") / (n_bad + prior)) - F.log(F.col("b") / (n_good + prior))
+    rows = (counts.filter(F.col("bad") >= min_documents)
+            .select("term", (F.col("bad") + alpha).alias("a"), (F.col("good") + alpha).alias("b"))
+            .select("term", odds.alias("odds"), F.sqrt(1 / F.col("a") + 1 / F.col("b")).alias("error"))
+            .filter(F.col("odds") >= min_z * F.col("error")).select("term", "odds").toPandas())
+    if rows.empty:
         return plain
-    terms, odds = rows["term"].to_numpy()[kept].astype(np.int64).view(np.uint64), odds[kept]
+    terms, odds = rows["term"].to_numpy(np.int64).view(np.uint64), rows["odds"].to_numpy(float)
     order = np.argsort(terms)
     model = ToxicityModel(terms[order], odds[order], 0.01, 1.0, 0.0, 0.0)
     return _calibrated(sample, model)

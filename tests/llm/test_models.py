@@ -62,6 +62,20 @@ def test_toxicity_on_held_out_rows(spark):
     assert any(b in text[p.start:p.end] for p in scored[0].passages for b in bad)
 
 
+def test_toxic_terms_where_toxic_labels_are_rare(spark):
+    pick, common = random.Random(9), made_up_words(9, 300)
+    rows = []
+    for i in range(3000):
+        found = [pick.choice(common) for _ in range(20)]
+        toxic = i % 20 == 0
+        if pick.random() < (0.6 if toxic else 0.05):
+            found[3] = "grobbel"  # stands in for an abusive word; most documents with it are clean
+        rows.append((i, " ".join(found), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert len(model.terms) and model.odds.max() == pytest.approx(np.log(0.6 / 0.05), abs=0.5)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
