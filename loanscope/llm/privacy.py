@@ -1,10 +1,11 @@
 """Personal data in texts: fixed patterns, and terms that give a protected value away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern. The words near each mention are then counted over the corpus: a term
+pattern. The words of all texts with a mention are then counted: a term
 discloses a value as far as seeing the term lowers the value's information
 content (pointwise mutual information over self-information, by documents).
-Terms above one threshold are generalised, above a higher one removed.
+Terms above one threshold are generalised, above a higher one removed, wherever
+they occur: a name that gives an address away does so in other texts too.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from loanscope.llm.storage import saved
 from loanscope.llm.text import slices
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR_WORDS = 8
 SKETCH_BITS = 1 << 22
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -76,20 +76,23 @@ def _hash(text: str) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(text.lower().encode())).view(np.int64))
 
 
-def _nearby(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Terms within a few words of each mention, with the mention's value and a hash of its surroundings."""
-    out = []
+class _TermHashes(dict):
+    """Hashes of words, kept for the most recent ones."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        self[word] = found = _hash(word)
+        return found
+
+
+def _other_terms(text: str, spans: list[tuple[int, int, int]], hashes: _TermHashes) -> list[int]:
+    """The different terms of a text outside its mentions."""
+    rest, at = [], 0
     for start, _, end in spans:
-        # Words are looked for in a stretch long enough for ordinary ones; a cut word is left out.
-        lo, hi = max(0, start - 40 * NEAR_WORDS), min(len(text), end + 40 * NEAR_WORDS)
-        left = [m for m in _WORD.finditer(text, lo, start) if m.start() > lo or lo == 0][-NEAR_WORDS:]
-        right = [m for m in _WORD.finditer(text, end, hi) if m.end() < hi or hi == len(text)][:NEAR_WORDS]
-        near = [m for m in left + right if not any(a < m.end() and m.start() < b for a, _, b in spans)]
-        setting = _hash(" ".join(m[0] for m in near))
-        value = _hash(text[start:end])
-        out += [{"value": value, "setting": setting, "term": _hash(m[0]), "start": m.start(), "end": m.end()}
-                for m in near]
-    return out
+        rest.append(text[at:start])
+        at = max(at, end)
+    return list({hashes[w] for w in set(_WORD.findall(" ".join([*rest, text[at:]])))})
 
 
 def _key(docs: DataFrame):
@@ -98,47 +101,44 @@ def _key(docs: DataFrame):
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    near = [("value", pa.int64()), ("setting", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
+    """Spans of every text and, where it has any, their different values and the text's other terms."""
     span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 
     def scan(batches):
+        hashes = _TermHashes()
         for batch in batches:
             for part in slices(batch):
-                spans, terms = [], []
+                spans, values, terms = [], [], []
                 for text in part["text"].to_pylist():
                     found = pattern_spans(text or "")
                     spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
-                    terms.append(_nearby(text, found) if found else [])
+                    values.append(list({_hash(text[a:b]) for a, _, b in found}))
+                    terms.append(_other_terms(text, found, hashes) if found else [])
                 yield pa.RecordBatch.from_arrays(
-                    [part["key"], pa.array(spans, pa.list_(pa.struct(span))), pa.array(terms, pa.list_(pa.struct(near)))],
-                    ["key", "spans", "near"])
+                    [part["key"], pa.array(spans, pa.list_(pa.struct(span))), pa.array(values, pa.list_(pa.int64())),
+                     pa.array(terms, pa.list_(pa.int64()))], ["key", "spans", "values", "terms"])
 
-    return docs.mapInArrow(scan, f"key {_KEY}, spans array<{_SPAN}>, near array<struct<value:bigint,"
-                                 "setting:bigint,term:bigint,start:int,end:int>>")
+    return docs.mapInArrow(scan, f"key {_KEY}, spans array<{_SPAN}>, values array<bigint>, terms array<bigint>")
 
 
-def _document_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of ``terms`` occurs, over the whole corpus.
-
-    Tasks skip words outside a bit map of the wanted terms, whose size is fixed.
-    """
+def _bit_map(terms: DataFrame) -> np.ndarray:
+    """A packed bit map of the terms, whose size is fixed; other terms may share their bits."""
     bits = terms.select(F.pmod("term", F.lit(SKETCH_BITS)).alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
     wanted = np.zeros(SKETCH_BITS, bool)
     wanted[bits] = True
-    packed = np.packbits(wanted)
+    return np.packbits(wanted)
+
+
+def _document_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many documents each of ``terms`` occurs, over the whole corpus."""
+    packed = _bit_map(terms)
 
     def count(batches):
-        mask = np.unpackbits(packed).astype(bool)
-        known: dict[str, int] = {}
+        mask, hashes = np.unpackbits(packed).astype(bool), _TermHashes()
         for batch in batches:
             total: dict[int, int] = {}
             for text in batch["text"].to_pylist():
-                for word in set(_WORD.findall(text or "")):
-                    term = known.get(word)
-                    if term is None:
-                        if len(known) > 200_000:
-                            known.clear()
-                        term = known[word] = _hash(word)
+                for term in {hashes[w] for w in set(_WORD.findall(text or ""))}:
                     if mask[term % SKETCH_BITS]:
                         total[term] = total.get(term, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())],
@@ -147,15 +147,37 @@ def _document_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place in every text that has one of ``terms``, and a few others that share their bits."""
+    packed = _bit_map(terms)
+
+    def scan(batches):
+        mask, hashes = np.unpackbits(packed).astype(bool), _TermHashes()
+        for batch in batches:
+            for part in slices(batch):
+                rows, found = [], []
+                for row, text in enumerate(part["text"].to_pylist()):
+                    wanted = {w: t for w in set(_WORD.findall(text or "")) if mask[(t := hashes[w]) % SKETCH_BITS]}
+                    own = [(wanted[m[0]], m.start(), m.end()) for m in _WORD.finditer(text) if m[0] in wanted] if wanted else []
+                    rows += [row] * len(own)
+                    found += own
+                term, start, end = zip(*found) if found else ([], [], [])
+                yield pa.RecordBatch.from_arrays(
+                    [part["key"].take(pa.array(rows, pa.int64())), pa.array(term, pa.int64()), pa.array(start, pa.int32()),
+                     pa.array(end, pa.int32())], ["key", "term", "start", "end"])
+
+    return docs.mapInArrow(scan, f"key {_KEY}, term bigint, start int, end int")
+
+
 def private_spans(docs: DataFrame, min_settings: int = 3, threshold: float = 0.5) -> DataFrame:
     """Spans of personal data and of disclosing terms in every whole text.
 
     Returns ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``,
     ``disclosure``) in order of start, then kind; offsets are code points, end exclusive.
-    A ``term`` lies within eight words of a mention of a value with which it occurs in
-    at least ``min_settings`` different surroundings, and discloses at least
-    ``threshold`` of that value's information. Copies of a text share their
-    surroundings and count once. Null and empty texts have no spans. Every row is
+    A ``term`` occurs together with some value in at least ``min_settings`` different
+    texts, anywhere in them, and discloses at least ``threshold`` of that value's
+    information; it is marked in all texts, also in those without the value. Copies
+    of a whole text count once towards ``min_settings``. Null and empty texts have no spans. Every row is
     judged by its own text, also where rows share an id or have none.
     """
     return _keyed_spans(docs, min_settings, threshold).select("key.doc_id", "spans")
@@ -164,11 +186,16 @@ def private_spans(docs: DataFrame, min_settings: int = 3, threshold: float = 0.5
 def _keyed_spans(docs: DataFrame, min_settings: int, threshold: float) -> DataFrame:
     own = docs.select(_key(docs).alias("key"), docs["text"].cast("string").alias("text"))
     found = saved(_mentions(own), "mentions")
-    near = found.select("key", F.explode("near").alias("n")).select("key", "n.*")
-    # One row per surroundings first, so that a value copied many times is not counted in one place.
-    once = near.groupBy("value", "term", "setting").agg(F.countDistinct("key").alias("n"))
-    pairs = saved(once.groupBy("value", "term").agg(F.count(F.lit(1)).alias("settings"), F.sum("n").alias("n_both"))
-                  .filter(F.col("settings") >= min_settings), "pairs")
+    own_text = F.col("key.text").alias("text")
+    # Terms are paired only with values in enough texts; no other value can reach min_settings.
+    values = saved(found.select(own_text, F.explode("values").alias("value")).groupBy("value", "text").count()
+                   .groupBy("value").agg(F.sum("count").alias("n_value"), F.count(F.lit(1)).alias("texts"))
+                   .filter(F.col("texts") >= min_settings).select("value", "n_value"), "values")
+    # One row per text first, so that a value copied many times is not counted in one place.
+    once = (found.select(own_text, "terms", F.explode("values").alias("value")).join(values, "value")
+            .select("value", "text", F.explode("terms").alias("term")).groupBy("value", "term", "text").count())
+    pairs = saved(once.groupBy("value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("count").alias("n_both"))
+                  .filter(F.col("texts") >= min_settings), "pairs")
     base = F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), F.array_position(F.lit(list(KINDS)), s["kind"]).alias("at"), s["end"].alias("end"),
         s["kind"].alias("kind"), F.lit(1.0).alias("disclosure")))
@@ -176,16 +203,17 @@ def _keyed_spans(docs: DataFrame, min_settings: int, threshold: float) -> DataFr
         spans = found.select("key", base.alias("all"))
     else:
         total = found.count()
-        values = near.groupBy("value").agg(F.countDistinct("key").alias("n_value"))
         told = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / F.log(total / F.col("n_value"))
-        telling = (pairs.join(_document_frequencies(own, pairs), "term").join(values, "value")
-                   .filter(F.col("n_value") < total).select("value", "term", told.alias("disclosure"))
-                   .filter(F.col("disclosure") >= threshold))
-        terms = (near.join(telling, ["value", "term"]).groupBy("key", "start", "end")
+        telling = saved(pairs.join(_document_frequencies(own, pairs), "term").join(values, "value")
+                        .filter(F.col("n_value") < total).select("term", told.alias("disclosure"))
+                        .filter(F.col("disclosure") >= threshold).groupBy("term").agg(F.max("disclosure").alias("disclosure")),
+                        "telling")
+        terms = (_occurrences(own, telling).join(telling, "term").groupBy("key", "start", "end")
                  .agg(F.max("disclosure").alias("disclosure")).groupBy("key").agg(F.collect_list(F.struct(
-                     "start", F.lit(len(KINDS)).cast("bigint").alias("at"), "end", F.lit("term").alias("kind"), "disclosure")).alias("terms")))
-        spans = found.join(terms, "key", "left").select("key", F.when(
-            F.col("terms").isNull(), base).otherwise(F.concat(base, "terms")).alias("all"))
+                     "start", F.lit(len(KINDS)).cast("bigint").alias("at"), "end", F.lit("term").alias("kind"), "disclosure")).alias("told")))
+        outside = F.filter("told", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+        spans = found.select("key", "spans").join(terms, "key", "left").select("key", F.when(
+            F.col("told").isNull(), base).otherwise(F.concat(base, outside)).alias("all"))
     return spans.select("key", F.transform(F.array_sort("all"), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["disclosure"].alias("disclosure"))).alias("spans"))
 

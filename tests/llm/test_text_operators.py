@@ -221,6 +221,19 @@ def test_disclosing_terms_go_with_the_value(spark):
     assert clean[20].text == texts[20] and clean[72].text is None
 
 
+def test_disclosing_terms_go_from_all_texts(spark):
+    # Names and addresses are made up for the test.
+    pick = random.Random(4)
+    fill = lambda n: " ".join(pick.choice([f"w{i}" for i in range(40)]) for _ in range(n))
+    line = "w1 w2 w3 w4 w5 w6 w7 w8 zeb@example.com w1 w2 w3 w4 w5 w6 w7 w8"
+    texts = [f"Zebulon {fill(30)} {line} {fill(20)} Zebulon" for _ in range(6)]
+    texts += [f"{fill(12)} zebulon {fill(12)}"] + [fill(30) for _ in range(100)]
+    found = {r.doc_id: r.spans for r in private_spans(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        told = [text[s.start:s.end] for s in found[i]]
+        assert told == (["Zebulon", "zeb@example.com", "Zebulon"] if i < 6 else ["zebulon"] if i == 6 else [])
+
+
 def test_empty_tables(spark, small_groups):
     empty = table(spark, ["x"]).filter("doc_id < 0")
     path = default_tokenizer()
