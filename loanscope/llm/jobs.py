@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.llm.attribution import section_tokens
 from loanscope.llm.bytestrings import remove_repeated_strings
+from loanscope.llm.clusters import centroid_clusters
+from loanscope.llm.codebooks import product_codes
 from loanscope.llm.leakage import leaked_passages
 from loanscope.llm.matrices import packed_matrices
 from loanscope.llm.neighbours import nearest_neighbours
 from loanscope.llm.packing import pack_documents
+from loanscope.llm.pages import main_texts
 from loanscope.llm.privacy import KINDS, private_spans
 from loanscope.llm.simhash import near_duplicates
+from loanscope.llm.storage import saved
 from loanscope.llm.tokens import default_tokenizer
 from loanscope.llm.toxicity import fit_toxicity, toxic_documents
 from loanscope.llm.windows import remove_repeated_windows
@@ -92,3 +98,35 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it was found."""
     return leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(str(int(n)) for n in numbers).encode()).hexdigest()
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-part codes of all embeddings, with their errors by vector and by label."""
+    codes, books = product_codes(_table(spark, data_dir, "embeddings"))
+    codes = saved(codes, "codes")
+    # Written first, so that Spark knows how small the totals are and leaves the codes in place.
+    labels = saved(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "totals")
+    listed = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(labels, codes["label"].eqNullSafe(labels["of"]), "left").select(
+        "vec_id", listed.alias("code"), "error", "label_error", F.lit(_digest(books.ravel())).alias("codebooks_sha256"), "label")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with the spread of each cluster and of all."""
+    found, centroids = centroid_clusters(_table(spark, data_dir, "embeddings"))
+    found = saved(found, "clusters")
+    sums = {r["cluster"]: r["total"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = spark.createDataFrame([(i, sums.get(i), sum(sums.values()), _digest(c)) for i, c in enumerate(centroids)],
+                                    "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(digests), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other parts of the template."""
+    return main_texts(_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template")
