@@ -2,10 +2,12 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern. The words of all texts with a mention are then counted: a term
-discloses a value as far as seeing the term lowers the value's information
-content (pointwise mutual information over self-information, by documents).
-Terms above one threshold are generalised, above a higher one removed, wherever
-they occur: a name that gives an address away does so in other texts too.
+discloses a value if seeing the term leaves at most one bit of doubt whether the
+value is there too (half of the term's documents hold it), and tells at least one
+bit more than not seeing it. Both are measured in bits a document, so the rule
+does not change with the size of the corpus. The most telling terms are removed,
+others generalised, wherever they occur: a name that gives an address away does
+so in other texts too.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.storage import saved
-from loanscope.llm.text import slices
+from loanscope.llm.text import mixed, slices
 
 KINDS = ("email", "ip", "card", "phone", "term")
 SKETCH_BITS = 1 << 22
+SHINGLE, MARKS = 5, 16
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -95,30 +98,58 @@ def _other_terms(text: str, spans: list[tuple[int, int, int]], hashes: _TermHash
     return list({hashes[w] for w in set(_WORD.findall(" ".join([*rest, text[at:]])))})
 
 
+def _marks(text: str, hashes: _TermHashes) -> list[int]:
+    """The smallest hash of the text's five-word shingles under each of several seeds.
+
+    Two texts agree in as many of them as their shingles overlap.
+    """
+    words = np.array([hashes[w] for w in _WORD.findall(text)] or [0]).astype(np.uint64)
+    wide = min(SHINGLE, len(words))
+    rows = np.lib.stride_tricks.sliding_window_view(words, wide)
+    shingles = mixed((rows * mixed(np.arange(1, wide + 1, dtype=np.uint64))).sum(1, dtype=np.uint64))
+    return [int(mixed(shingles ^ seed).min().view(np.int64)) for seed in mixed(np.arange(1, MARKS + 1, dtype=np.uint64))]
+
+
 def _key(docs: DataFrame):
     """A row's id and a hash of its text, so that texts sharing an id, or without one, stay apart."""
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"].cast("string")).alias("text"))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Spans of every text and, where it has any, their different values and the text's other terms."""
+    """Spans of every text and, where it has any, their different values, the text's other terms and its marks."""
     span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
+    numbers = pa.list_(pa.int64())
 
     def scan(batches):
         hashes = _TermHashes()
         for batch in batches:
             for part in slices(batch):
-                spans, values, terms = [], [], []
+                spans, values, terms, marks = [], [], [], []
                 for text in part["text"].to_pylist():
                     found = pattern_spans(text or "")
                     spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
                     values.append(list({_hash(text[a:b]) for a, _, b in found}))
                     terms.append(_other_terms(text, found, hashes) if found else [])
+                    marks.append(_marks(text, hashes) if found else [])
                 yield pa.RecordBatch.from_arrays(
-                    [part["key"], pa.array(spans, pa.list_(pa.struct(span))), pa.array(values, pa.list_(pa.int64())),
-                     pa.array(terms, pa.list_(pa.int64()))], ["key", "spans", "values", "terms"])
+                    [part["key"], pa.array(spans, pa.list_(pa.struct(span))), *(pa.array(c, numbers) for c in (values, terms, marks))],
+                    ["key", "spans", "values", "terms", "marks"])
+
+    return docs.mapInArrow(scan, f"key {_KEY}, spans array<{_SPAN}>, values array<bigint>, terms array<bigint>, marks array<bigint>")
+
 
-    return docs.mapInArrow(scan, f"key {_KEY}, spans array<{_SPAN}>, values array<bigint>, terms array<bigint>")
+def _weighed(found: DataFrame) -> DataFrame:
+    """Each text with mentions once: its rows (``copies``) and its ``weight``, one over the number of its near copies.
+
+    Texts are near copies if at least half of their marks agree.
+    """
+    texts = saved(found.filter(F.size("values") > 0).groupBy(F.col("key.text").alias("text"))
+                  .agg(F.first("marks").alias("marks"), F.count(F.lit(1)).alias("copies")), "texts")
+    marks = texts.select("text", F.posexplode("marks").alias("at", "mark"))
+    alike = marks.groupBy("at", "mark").count()
+    near = marks.join(alike, ["at", "mark"]).groupBy("text").agg(
+        (1 / F.sort_array(F.collect_list("count"), asc=False)[MARKS // 2 - 1]).alias("weight"))
+    return texts.select("text", "copies").join(near, "text")
 
 
 def _bit_map(terms: DataFrame) -> np.ndarray:
@@ -169,16 +200,35 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.mapInArrow(scan, f"key {_KEY}, term bigint, start int, end int")
 
 
+def disclosing_terms(found: DataFrame, docs: DataFrame, min_settings: float, threshold: float) -> DataFrame:
+    """Hashes of the terms that give some value away, and the share of a term's documents with that value."""
+    texts = saved(_weighed(found), "weights")
+    held = found.select(F.col("key.text").alias("text"), "terms", F.explode("values").alias("value")).dropDuplicates(["text", "value"])
+    # Terms are paired only with values in enough settings; no other value can reach min_settings.
+    values = saved(held.select("text", "value").join(texts, "text").groupBy("value")
+                   .agg(F.sum("copies").alias("n_value"), F.sum("weight").alias("settings"))
+                   .filter(F.col("settings") >= min_settings - 1e-6).select("value", "n_value"), "values")
+    pairs = saved(held.join(values, "value").join(texts, "text").select("value", "copies", "weight", F.explode("terms").alias("term"))
+                  .groupBy("value", "term").agg(F.sum("copies").alias("n_both"), F.sum("weight").alias("settings"))
+                  .filter(F.col("settings") >= min_settings - 1e-6), "pairs")
+    if pairs.isEmpty():
+        return pairs.select("term", F.lit(1.0).alias("disclosure"))
+    share = F.col("settings") / (F.col("settings") + F.col("n_term") - F.col("n_both"))
+    return (pairs.join(_document_frequencies(docs, pairs), "term").join(values, "value").withColumn("disclosure", share)
+            .filter((F.col("disclosure") >= threshold) & (F.col("disclosure") >= 2 * F.col("n_value") / found.count()))
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+
+
 def private_spans(docs: DataFrame, min_settings: int = 3, threshold: float = 0.5) -> DataFrame:
     """Spans of personal data and of disclosing terms in every whole text.
 
     Returns ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``,
     ``disclosure``) in order of start, then kind; offsets are code points, end exclusive.
     A ``term`` occurs together with some value in at least ``min_settings`` different
-    texts, anywhere in them, and discloses at least ``threshold`` of that value's
-    information; it is marked in all texts, also in those without the value. Copies
-    of a whole text count once towards ``min_settings``. Null and empty texts have no spans. Every row is
-    judged by its own text, also where rows share an id or have none.
+    texts, anywhere in them, and at least the share ``threshold`` of the term's documents hold
+    that value, twice as often as others; it is marked in all texts, also in those without
+    the value. Copies and near copies of a text with the value count once. Null and empty texts
+    have no spans. Every row is judged by its own text, also where rows share an id or have none.
     """
     return _keyed_spans(docs, min_settings, threshold).select("key.doc_id", "spans")
 
@@ -186,28 +236,13 @@ def private_spans(docs: DataFrame, min_settings: int = 3, threshold: float = 0.5
 def _keyed_spans(docs: DataFrame, min_settings: int, threshold: float) -> DataFrame:
     own = docs.select(_key(docs).alias("key"), docs["text"].cast("string").alias("text"))
     found = saved(_mentions(own), "mentions")
-    own_text = F.col("key.text").alias("text")
-    # Terms are paired only with values in enough texts; no other value can reach min_settings.
-    values = saved(found.select(own_text, F.explode("values").alias("value")).groupBy("value", "text").count()
-                   .groupBy("value").agg(F.sum("count").alias("n_value"), F.count(F.lit(1)).alias("texts"))
-                   .filter(F.col("texts") >= min_settings).select("value", "n_value"), "values")
-    # One row per text first, so that a value copied many times is not counted in one place.
-    once = (found.select(own_text, "terms", F.explode("values").alias("value")).join(values, "value")
-            .select("value", "text", F.explode("terms").alias("term")).groupBy("value", "term", "text").count())
-    pairs = saved(once.groupBy("value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("count").alias("n_both"))
-                  .filter(F.col("texts") >= min_settings), "pairs")
+    telling = saved(disclosing_terms(found, own, min_settings, threshold), "telling")
     base = F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), F.array_position(F.lit(list(KINDS)), s["kind"]).alias("at"), s["end"].alias("end"),
         s["kind"].alias("kind"), F.lit(1.0).alias("disclosure")))
-    if pairs.isEmpty():
+    if telling.isEmpty():
         spans = found.select("key", base.alias("all"))
     else:
-        total = found.count()
-        told = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / F.log(total / F.col("n_value"))
-        telling = saved(pairs.join(_document_frequencies(own, pairs), "term").join(values, "value")
-                        .filter(F.col("n_value") < total).select("term", told.alias("disclosure"))
-                        .filter(F.col("disclosure") >= threshold).groupBy("term").agg(F.max("disclosure").alias("disclosure")),
-                        "telling")
         terms = (_occurrences(own, telling).join(telling, "term").groupBy("key", "start", "end")
                  .agg(F.max("disclosure").alias("disclosure")).groupBy("key").agg(F.collect_list(F.struct(
                      "start", F.lit(len(KINDS)).cast("bigint").alias("at"), "end", F.lit("term").alias("kind"), "disclosure")).alias("told")))
@@ -236,15 +271,14 @@ def sanitised(text: str | None, spans, remove_above: float = 0.8) -> str | None:
 
 def sanitise_documents(docs: DataFrame, min_settings: int = 3, threshold: float = 0.5) -> DataFrame:
     """``docs`` with personal data and disclosing terms replaced in ``text``; rows and other columns stay."""
-    spans = (_keyed_spans(docs, min_settings, threshold).filter(F.size("spans") > 0).dropDuplicates(["key"])
-             .select(F.col("key").alias("__key"), F.col("spans").alias("__spans")))
-    kept = docs.columns
-    joined = docs.join(spans, _key(docs) == spans["__key"], "left")
+    spans = saved(_keyed_spans(docs, min_settings, threshold).filter(F.size("spans") > 0).dropDuplicates(["key"])
+                  .select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "spans")
 
     @F.pandas_udf("string")
     def clean(texts, found):
         return texts.combine(found, sanitised)
 
-    plain = F.col("__spans").isNull()
-    touched = joined.filter(~plain).withColumn("text", clean("text", "__spans")).select(kept)
-    return joined.filter(plain).select(kept).unionByName(touched)
+    # Only texts with spans go to the function; the others reach it as nulls.
+    touched = F.col("__spans").isNotNull()
+    text = F.when(touched, clean(F.when(touched, F.col("text")), "__spans")).otherwise(F.col("text"))
+    return docs.join(spans, _key(docs) == spans["__key"], "left").withColumn("text", text).select(docs.columns)

@@ -234,6 +234,40 @@ def test_disclosing_terms_go_from_all_texts(spark):
         assert told == (["Zebulon", "zeb@example.com", "Zebulon"] if i < 6 else ["zebulon"] if i == 6 else [])
 
 
+@pytest.mark.parametrize("times", [1, 3])
+def test_near_copies_disclose_nothing(spark, times):
+    """Texts with values, copied with one word changed each; twice as many other documents change nothing."""
+    # Names and addresses are made up for the test.
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    fill = lambda n: " ".join(pick.choice(words) for _ in range(n))
+    story = [fill(150) for _ in range(8)]
+    texts = [f"{s} v{i}@example.com {fill(1)} the end" for i, s in enumerate(story) for _ in range(12)]
+    texts += [f"{fill(80)} Zebulon {fill(9)} zeb@example.com" for _ in range(4)] + [fill(100) for _ in range(200 * times)]
+    found = private_spans(table(spark, texts)).collect()
+    told = {texts[r.doc_id][s.start:s.end].lower() for r in found for s in r.spans if s.kind == "term"}
+    assert told == {"zebulon"}
+
+
+def test_disclosing_terms_equal_plain_counts(spark):
+    # Names and addresses are made up for the test.
+    pick = random.Random(6)
+    texts = []
+    for i in range(150):
+        own = [pick.choice("abcdefghijklmnopqrstuvwxyz") * pick.randint(1, 4) for _ in range(25)]
+        texts.append(" ".join(own + [f"{v}@example.com" for v in ("x1", "y2") if pick.random() < 0.05 + 0.9 * ((v[0] * 3) in own)]))
+    docs = [({w for w in t.split() if "@" not in w}, {w for w in t.split() if "@" in w}) for t in texts]
+    expected = set()
+    for value in ("x1@example.com", "y2@example.com"):
+        for term in set().union(*(d[0] for d in docs)):
+            having = [value in v for w, v in docs if term in w]
+            chance = sum(value in v for _, v in docs) / len(docs)
+            if sum(having) >= 3 and sum(having) / len(having) >= max(0.5, 2 * chance):
+                expected.add(term)
+    found = private_spans(table(spark, texts)).collect()
+    assert {texts[r.doc_id][s.start:s.end] for r in found for s in r.spans if s.kind == "term"} == expected != set()
+
+
 def test_empty_tables(spark, small_groups):
     empty = table(spark, ["x"]).filter("doc_id < 0")
     path = default_tokenizer()
