@@ -18,7 +18,7 @@ from loanscope.llm.packing import pack_documents
 from loanscope.llm.pages import main_texts
 from loanscope.llm.privacy import KINDS, private_spans
 from loanscope.llm.simhash import near_duplicates
-from loanscope.llm.storage import saved
+from loanscope.llm.storage import bound_batches, saved
 from loanscope.llm.tokens import default_tokenizer
 from loanscope.llm.toxicity import fit_toxicity, toxic_documents
 from loanscope.llm.windows import remove_repeated_windows
@@ -26,6 +26,7 @@ from loanscope.sources.tables import table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
