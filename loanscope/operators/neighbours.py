@@ -1,24 +1,24 @@
 """Nearest same-class neighbours by unscaled Euclidean distance.
 
-Exact search without comparing all pairs: each class is cut into compact
-cells (leaves of a k-d tree built from a bounded sample); a row's k-th
-nearest distance within its own cell bounds its true one, and the row is
-then compared with the rows of every cell whose bounding box lies within
-that bound. The result is exact whatever the data; only the amount of work
-depends on how well the cells separate the rows. Only the tree and one
-bounding box per cell reach the tasks.
-
-The approximate search looks into fewer cells: only those within a share of
-that bound.
+Exact search without comparing all pairs, in two levels. Each class is cut into
+compact cells by a k-d tree from a bounded sample. A task takes one cell and
+cuts its rows into leaves of about a hundred, so the work per row stays the same
+however large the class is. The k-th nearest distance inside the cell bounds the
+true one; rows near an edge are also sent to every other cell whose bounding
+box lies within that bound. The result is exact whatever the data. Rows with equal
+features travel as one point with its smallest keys. Only the upper tree
+and one bounding box per cell reach the driver and the tasks.
+
+The approximate search looks into fewer cells and leaves: only those within a
+share of that bound.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -32,156 +32,138 @@ from loanscope.session import ensure_checkpoint_dir
 # tasks so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(kdtree)
 
-# Rows per k-d cell of the exact search; smaller cells give tighter boxes and
-# fewer candidate pairs, down to the point where a row's ball spans many cells.
-LEAF_ROWS = 96
+# Points per leaf inside a cell, at least; and per cell, as long as every cell can
+# have LEAST_SAMPLE points of the sample, which keeps the cells' sizes even.
+LEAF_ROWS = 48
+CELL_ROWS = 4096
+LEAST_SAMPLE = 32
 
 
-def _distance(cols: list[str], left: str, right: str) -> Column:
-    return F.sqrt(sum(((F.col(f"{left}.{c}") - F.col(f"{right}.{c}")) ** 2 for c in cols),
-                      F.lit(0.0)))
+def _upper_trees(points: DataFrame, label: str, cols: list[str], cell_rows: int, seed: int) -> dict[int, KDTree]:
+    """One tree per class from at most about MAX_SAMPLE of its points."""
+    trees = {}
+    for c, n in points.groupBy(label).count().collect():
+        fraction = min(1.0, MAX_SAMPLE / n)
+        sample = points.where(F.col(label) == c)
+        if fraction < 1.0:
+            sample = sample.sample(fraction=fraction, seed=seed)
+        own = sample.select(*cols).toPandas().to_numpy(dtype=np.float64)
+        trees[c] = KDTree(own, max(LEAST_SAMPLE if fraction < 1 else 1, int(cell_rows * fraction)))
+    return trees
 
 
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("row_key").orderBy("distance", "neighbour_key")
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+def _by_class(labels: pd.Series):
+    """Each class with the positions of its rows."""
+    values = labels.to_numpy()
+    return [(int(c), np.flatnonzero(values == c)) for c in np.unique(values)]
 
 
 def exact_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: int = 5,
-                     leaf_rows: int = LEAF_ROWS, seed: int = 7, reach: float = 1.0) -> DataFrame:
+                     leaf_rows: int = LEAF_ROWS, cell_rows: int = CELL_ROWS, seed: int = 7,
+                     reach: float = 1.0) -> DataFrame:
     """row_key, rank (1..k), neighbour_key, distance for every row of ``df``.
 
     Neighbours are other rows of the same ``label``; ties go to the smaller
-    neighbour key. Each class needs more than ``k`` rows.
-
-    Cells are the leaves of a k-d tree per class (see
-    :mod:`loanscope.operators.kdtree`). A row's k-th nearest distance among
-    up to ``leaf_rows`` rows of its own leaf bounds its true one; the row is
-    then compared with every row of every leaf whose bounding box lies
-    within that bound, so the result is exact. A ``reach`` below 1 shrinks the
-    bound and makes it approximate. A table without rows gives none.
+    neighbour key. Each class needs more than ``k`` rows. A ``reach`` below 1
+    shrinks the distance within which cells and leaves are searched and makes
+    the result approximate. A table without rows gives none.
     """
-    rows = df.select(key, label, *[F.col(c).cast("double").alias(c) for c in cols])
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    rows = df.select(F.col(key).cast("long").alias("__key"), F.col(label).cast("int").alias("__label"),
+                     *[F.col(c).cast("double").alias(c) for c in cols])
+    counts = {r[0]: r[1] for r in rows.groupBy("__label").count().collect()}
     too_small = {c: n for c, n in counts.items() if n <= k}
     if too_small:
         raise ValueError(f"classes need more than {k} rows for {k} neighbours: {too_small}")
     if not counts:
         return df.sparkSession.createDataFrame([], "row_key long, rank int, neighbour_key long, distance double")
-    leaf_rows = max(leaf_rows, k + 1)
+    count, leaf_rows = k + 1, max(leaf_rows, k + 1)
 
-    trees: dict[int, KDTree] = {}
-    for c, n in counts.items():
-        fraction = min(1.0, MAX_SAMPLE / n)
-        sample = rows.where(F.col(label) == c)
-        if fraction < 1.0:
-            sample = sample.sample(fraction=fraction, seed=seed)
-        pts = np.array([[r[x] for x in cols] for r in sample.select(*cols).collect()],
-                       dtype=np.float64).reshape(-1, len(cols))
-        trees[c] = KDTree(pts, max(2, int(leaf_rows * fraction)))
+    # One row per distinct point: its k + 1 smallest keys hold all that any row's k
+    # neighbours can need of it. The limit applies before the shuffle.
+    ensure_checkpoint_dir(rows.sparkSession)
+    copies = Window.partitionBy("__label", *cols).orderBy("__key")
+    points = (rows.withColumn("__i", F.row_number().over(copies)).where(F.col("__i") <= count)
+              .groupBy("__label", *cols).agg(F.sort_array(F.collect_list("__key")).alias("__keys"))
+              .withColumn("__point", F.col("__keys")[0])).checkpoint()
+    trees = _upper_trees(points, "__label", cols, cell_rows, seed)
 
     @pandas_udf("long")
-    def leaf_of(cls: pd.Series, *feats: pd.Series) -> pd.Series:
-        x = np.column_stack([f.to_numpy(dtype=np.float64) for f in feats])
-        out = np.empty(len(cls), dtype=np.int64)
-        labels = cls.to_numpy()
-        for c in np.unique(labels):
-            m = labels == c
-            out[m] = trees[int(c)].route(x[m])
+    def cell_of(labels: pd.Series, *features: pd.Series) -> pd.Series:
+        x, out = np.column_stack([f.to_numpy(dtype=np.float64) for f in features]), np.empty(len(labels), np.int64)
+        for c, own in _by_class(labels):
+            out[own] = trees[c].route(x[own])
         return pd.Series(out)
 
-    # Routed rows feed the cell boxes on the driver and both pair joins;
-    # checkpoint them once to the cluster's checkpoint folder.
-    ensure_checkpoint_dir(rows.sparkSession)
-    routed = rows.withColumn("__leaf", leaf_of(F.col(label), *[F.col(c) for c in cols]))
-    routed = routed.checkpoint()
-    leaf_table = routed.groupBy(label, "__leaf").agg(
-        F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in cols],
-        *[F.max(c).alias(f"hi_{c}") for c in cols])
-    leaf_stats = leaf_table.collect()
+    routed = points.withColumn("__cell", cell_of("__label", *cols)).checkpoint()
+    boxes = routed.groupBy("__label", "__cell").agg(*[F.min(c).alias(f"lo_{c}") for c in cols],
+                                                    *[F.max(c).alias(f"hi_{c}") for c in cols]).collect()
     for c, tree in trees.items():
-        lo = np.full((tree.n_leaves, len(cols)), np.inf)
-        hi = np.full((tree.n_leaves, len(cols)), -np.inf)
-        for r in leaf_stats:
-            if r[label] == c:
-                lo[r["__leaf"]] = [r[f"lo_{x}"] for x in cols]
-                hi[r["__leaf"]] = [r[f"hi_{x}"] for x in cols]
+        lo, hi = np.full((tree.n_leaves, len(cols)), np.inf), np.full((tree.n_leaves, len(cols)), -np.inf)
+        for box in boxes:
+            if box["__label"] == c:
+                lo[box["__cell"]], hi[box["__cell"]] = [box[f"lo_{x}"] for x in cols], [box[f"hi_{x}"] for x in cols]
         tree.set_leaf_boxes(lo, hi)
 
-    # Cells hold about leaf_rows rows; a cell of many equal points is cut into
-    # hash chunks so the pairs that bound the radius stay few per row.
-    n_chunks = leaf_table.select(label, "__leaf", F.greatest(
-        F.lit(1), F.floor(F.col("n") / F.lit(leaf_rows))).alias("__m"))
-    chunked = (routed.join(n_chunks, [label, "__leaf"])
-               .withColumn("__chunk", F.pmod(F.xxhash64(F.col(key)), F.col("__m")))
-               .drop("__m"))
-    a, b = chunked.alias("a"), chunked.alias("b")
-    local = a.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
-                   & (F.col("a.__leaf") == F.col("b.__leaf"))
-                   & (F.col("a.__chunk") == F.col("b.__chunk"))
-                   & (F.col(f"a.{key}") != F.col(f"b.{key}")))
-    local = local.select(F.col(f"a.{key}").alias("row_key"),
-                         F.col(f"b.{key}").alias("neighbour_key"),
-                         _distance(cols, "a", "b").alias("distance"))
-    bound = (_top_k(local, k).groupBy("row_key")
-             .agg(F.max("distance").alias("__r"), F.count(F.lit(1)).alias("__n")))
-    probes = routed.join(bound, routed[key] == bound["row_key"], "left").select(
-        key, label, *cols,
-        F.when(F.col("__n") >= k, F.col("__r")).otherwise(F.lit(math.inf)).alias("__radius"))
-
-    # A row with k exact copies in its chunk has radius 0: its neighbours are
-    # the k smallest-key other copies of its vector. Taking those from a
-    # top-(k+1) per vector (a window limit applied before the shuffle) keeps
-    # a large group of equal points from being compared pairwise.
-    copies = (Window.partitionBy(label, *cols).orderBy(key))
-    smallest = (routed.withColumn("__i", F.row_number().over(copies))
-                .where(F.col("__i") <= k + 1)
-                .groupBy(label, *cols)
-                .agg(F.sort_array(F.collect_list(F.col(key))).alias("__keys")))
-    zero = probes.where(F.col("__radius") == 0).join(smallest, [label, *cols])
-    zero_nb = zero.select(
-        F.col(key).alias("row_key"),
-        F.posexplode(F.slice(F.filter("__keys", lambda x: x != F.col(key)), 1, k))
-        .alias("__p", "neighbour_key")).select(
-        "row_key", (F.col("__p") + 1).cast("int").alias("rank"), "neighbour_key",
-        F.lit(0.0).alias("distance"))
-    probes = probes.where(F.col("__radius") != 0)
-
-    @pandas_udf("array<long>")
-    def leaves_in_reach(cls: pd.Series, radius: pd.Series, *feats: pd.Series) -> pd.Series:
-        x = np.column_stack([f.to_numpy(dtype=np.float64) for f in feats])
-        r = radius.to_numpy(dtype=np.float64)
-        labels = cls.to_numpy()
-        result = [None] * len(cls)
-        for c in np.unique(labels):
-            idx = np.nonzero(labels == c)[0]
-            rows_, leaves = trees[int(c)].ball_leaves(x[idx], r[idx])
-            order = np.argsort(rows_, kind="stable")
-            rows_, leaves = rows_[order], leaves[order]
-            cuts = np.searchsorted(rows_, np.arange(len(idx) + 1))
-            for j, i in enumerate(idx):
-                result[i] = leaves[cuts[j]:cuts[j + 1]].tolist()
-        return pd.Series(result)
-
-    reach = probes.select(key, label, *cols, F.explode(leaves_in_reach(
-        F.col(label), F.col("__radius") * reach, *[F.col(c) for c in cols])).alias("__leaf")).alias("a")
-    b = routed.alias("b")
-    pairs = reach.join(b, (F.col(f"a.{label}") == F.col(f"b.{label}"))
-                       & (F.col("a.__leaf") == F.col("b.__leaf"))
-                       & (F.col(f"a.{key}") != F.col(f"b.{key}")))
-    pairs = pairs.select(F.col(f"a.{key}").alias("row_key"),
-                         F.col(f"b.{key}").alias("neighbour_key"),
-                         _distance(cols, "a", "b").alias("distance"))
-    found = _top_k(pairs, k).select("row_key", F.col("rank").cast("int"), "neighbour_key",
-                                    "distance")
-    return found.unionByName(zero_nb)
+    def features(table: pa.Table) -> np.ndarray:
+        return np.column_stack([table[c].to_numpy() for c in cols])
+
+    def lists(who: np.ndarray, values: np.ndarray, rows: int, kind: pa.DataType) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(who, np.arange(rows + 1)), pa.int32()), pa.array(values, kind))
+
+    def keys_of(table: pa.Table) -> list[np.ndarray]:
+        return [np.array(k, np.int64) for k in table["__keys"].to_pylist()]
+
+    def search_own(table: pa.Table) -> pa.Table:
+        """Each point's nearest rows in its cell, its distance bound, and the other cells within it."""
+        cell = kdtree.Cell(features(table), leaf_rows)
+        radius = np.empty(len(table))
+        radius[cell.order] = cell.bounds(count)
+        x = features(table)
+        who, away, found = kdtree.nearest_keys(cell, keys_of(table), x, radius, count, reach)
+        full = np.bincount(who, minlength=len(x)) == count
+        last = np.searchsorted(who, np.arange(len(x)), side="right") - 1
+        radius = np.where(full, np.minimum(away[np.maximum(last, 0)], radius), radius)
+        row, other = trees[table["__label"][0].as_py()].ball_leaves(x, reach * radius)
+        order = np.argsort(row, kind="stable")
+        row, other = row[order], other[order]
+        away_from_home = other != table["__cell"][0].as_py()
+        row, other = row[away_from_home], other[away_from_home]
+        return pa.table({"__point": table["__point"], "__label": table["__label"], **{c: table[c] for c in cols},
+                         "__radius": radius, "found": lists(who, found, len(x), pa.int64()),
+                         "away": lists(who, away, len(x), pa.float64()), "others": lists(row, other, len(x), pa.int64())})
+
+    def search_other(table: pa.Table, asking: pa.Table) -> pa.Table:
+        """What points of other cells find in this one."""
+        if not len(table) or not len(asking):
+            return pa.table({"__point": pa.array([], pa.int64()), "found": pa.array([], pa.int64()), "away": pa.array([], pa.float64())})
+        who, away, found = kdtree.nearest_keys(kdtree.Cell(features(table), leaf_rows), keys_of(table), features(asking),
+                                               asking["__radius"].to_numpy(), count, reach)
+        return pa.table({"__point": asking["__point"].to_numpy()[who], "found": found, "away": away})
+
+    typed = ", ".join(f"`{c}` double" for c in cols)
+    own = routed.groupBy("__label", "__cell").applyInArrow(
+        search_own, f"__point long, __label int, {typed}, __radius double, found array<long>, away array<double>, others array<long>"
+    ).checkpoint()
+    asking = own.where(F.size("others") > 0).select("__point", "__label", *cols, "__radius", F.explode("others").alias("__cell"))
+    elsewhere = routed.groupBy("__label", "__cell").cogroup(asking.groupBy("__label", "__cell")).applyInArrow(
+        search_other, "__point long, found long, away double")
+    pairs = own.select("__point", F.explode(F.arrays_zip("found", "away")).alias("p")).select("__point", "p.found", "p.away")
+    order = Window.partitionBy("__point").orderBy("away", "found")
+    near = (pairs.unionByName(elsewhere).withColumn("i", F.row_number().over(order)).where(F.col("i") <= count)
+            .groupBy("__point").agg(F.sort_array(F.collect_list(F.struct("away", "found"))).alias("near")))
+
+    # Every row takes its point's list without itself.
+    listed = rows.join(points.select("__label", *cols, "__point"), ["__label", *cols]).join(near, "__point")
+    others = F.slice(F.filter("near", lambda n: n["found"] != F.col("__key")), 1, k)
+    return listed.select(F.col("__key").alias("row_key"), F.posexplode(others).alias("p", "n")).select(
+        "row_key", (F.col("p") + 1).cast("int").alias("rank"), F.col("n.found").alias("neighbour_key"), F.col("n.away").alias("distance"))
 
 
 def approx_neighbours(df: DataFrame, key: str, label: str, cols: list[str], k: int = 5,
                       reach: float = 0.7) -> DataFrame:
-    """k near same-class rows per row, from its own cell and the closest other cells.
+    """k near same-class rows per row, from its own leaf and the closest other leaves and cells.
 
-    As the exact search, but only cells within ``reach`` times a row's distance
+    As the exact search, but only those within ``reach`` times a row's distance
     bound are searched. Every pair returned is real with its true distance.
     """
     return exact_neighbours(df, key, label, cols, k, reach=reach)

@@ -115,6 +115,32 @@ def test_exact_neighbours_with_ties_and_copies(spark):
     assert got == _brute(pts, keys)
 
 
+@pytest.mark.parametrize("cell_rows", [40, 300])
+def test_exact_neighbours_across_cells(spark, cell_rows):
+    """Clusters, lines of equal values and one point held by half of the rows, cut into many cells."""
+    rng = np.random.default_rng(8)
+    pts = np.concatenate([rng.normal(c, 1, (250, 5)) for c in (0, 3, 40)] + [np.round(rng.normal(0, 2, (250, 5)))])
+    pts = np.concatenate([pts, np.repeat(pts[:1], 900, axis=0)])
+    pts[300:400, 1:] = 7.0
+    labels = np.arange(len(pts)) % 2
+    df = spark.createDataFrame([(int(i), *map(float, p), int(c)) for i, (p, c) in enumerate(zip(pts, labels))],
+                               "row_index long, " + ", ".join(f"{c} double" for c in COLS) + ", status int")
+    got = {}
+    for r in exact_neighbours(df, "row_index", "status", COLS, leaf_rows=8, cell_rows=cell_rows).collect():
+        got.setdefault(r.row_key, {})[r.rank] = r.neighbour_key
+    for c in (0, 1):
+        keys = np.flatnonzero(labels == c)
+        assert {k: [got[k][i] for i in range(1, 6)] for k in keys} == _brute(pts[keys], keys)
+
+
+def test_leaves_stay_small_however_large_the_cell():
+    from loanscope.operators.kdtree import Cell
+    rng = np.random.default_rng(2)
+    for n in (60, 3_000, 200_000):
+        cell = Cell(np.round(rng.normal(size=(n, 5)), 2), 48)
+        assert np.diff(cell.edges).max() <= 96 and sorted(cell.order) == list(range(n))
+
+
 def test_approx_neighbours_quality(spark, sf001):
     minority = T.filled_feature_rows(spark, sf001).where("status = 1")
     pdf = minority.toPandas()
