@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.operators.split import sample_by_class
 from loanscope.schema import FEATURE_COLUMNS
 
 N_TREES = 5
@@ -36,7 +37,16 @@ def forest_pipeline(feature_cols: list[str] = FEATURE_COLUMNS, label: str = "sta
 
 
 def fit_forest(train: DataFrame, feature_cols: list[str] = FEATURE_COLUMNS,
-               label: str = "status", seed: int = 123) -> PipelineModel:
+               label: str = "status", seed: int = 123, key: str = "row_index",
+               most_rows: int | None = None) -> PipelineModel:
+    """Fit the forest on ``train``.
+
+    Trees grow until their leaves are pure, so the model grows with the rows: up to two
+    nodes a row and tree, all held by the driver and every executor. ``most_rows``
+    bounds that: of a larger table, a sample by ``key`` is used in which every class keeps its share.
+    """
+    if most_rows:
+        train = sample_by_class(train, key, label, most_rows, seed)
     data = train.withColumn("__label", F.col(label).cast("double"))
     return forest_pipeline(feature_cols, label, seed).fit(data)
 

@@ -1,25 +1,27 @@
 """Seeded train/test splits that keep class shares.
 
 Draws come from a hash of the seed and each row's key, so a row's side does
-not depend on partitioning or re-execution. The exact split ranks the rows
-of each class by that hash with the two-level running count of
-:mod:`loanscope.operators.scan`, so no class is ever gathered in one task;
-only the class counts reach the driver.
+not depend on partitioning or re-execution. The exact split needs one hash per
+class: the largest that still belongs to the class's quota. Counts by leading bits
+of the hash narrow it down until few rows are left to look at, so the rows
+themselves are never sorted or moved.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.random import seeded_hash, seeded_uniform
-from loanscope.operators.scan import running_totals
 
-# Rows per rank chunk of a class, on average; bounds one window task.
-RANK_CHUNK_ROWS = 1 << 16
+# Leading bits of the hash that one count tells apart, and rows that may be left in the end.
+STEP_BITS = 12
+FEW_ROWS = 4096
 
 
 def class_counts(df: DataFrame, label: str) -> dict[int, int]:
@@ -27,14 +29,14 @@ def class_counts(df: DataFrame, label: str) -> dict[int, int]:
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
-def holdout_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
+def holdout_quotas(counts: dict[int, int], test_size: float | Fraction) -> dict[int, int]:
     """Exact per-class test counts summing to ceil(test_size * n).
 
     Each class gets floor(test_size * n_c); the remaining rows go one each
     to the classes with the largest fractional parts, ties to the smaller
     class value. Arithmetic is exact on the decimal value of test_size.
     """
-    share = Fraction(str(test_size))
+    share = test_size if isinstance(test_size, Fraction) else Fraction(str(test_size))
     total = math.ceil(share * sum(counts.values()))
     base = {c: math.floor(share * n) for c, n in counts.items()}
     left = total - sum(base.values())
@@ -44,30 +46,60 @@ def holdout_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
     return base
 
 
-def _chunk_bits(largest: int) -> int:
-    return max(0, min(40, math.ceil(math.log2(max(1, largest) / RANK_CHUNK_ROWS))))
-
-
-def hash_rank(df: DataFrame, key: str, label: str, seed: int, largest_class: int) -> DataFrame:
-    """Add ``__rank``: 0-based position of each row in its class by seeded hash."""
-    bits = _chunk_bits(largest_class)
-    h = seeded_hash(seed, F.col(key))
-    chunk = F.shiftright(h, 64 - bits) if bits else F.lit(0).cast("bigint")
-    ranked = df.withColumns({"__h": h, "__chunk": chunk})
-    out = running_totals(ranked, [label], ["__chunk"], ["__h", key],
-                         {"__rank1": F.lit(1).cast("bigint")})
-    return out.withColumn("__rank", F.col("__rank1") - 1).drop("__h", "__chunk", "__rank1")
+def _any_of(conditions: list[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def quota_boundaries(df: DataFrame, key: str, label: str, seed: int, quotas: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """For every class with a quota, hash and key of the quota's last row by seeded hash, then key."""
+    rows = df.select(F.col(label).alias("c"), seeded_hash(seed, F.col(key)).alias("h"), F.col(key).cast("bigint").alias("k"))
+    # Of each class: the leading bits of its boundary known so far, and its place among the rows that share them.
+    place = {c: (0, q) for c, q in quotas.items() if q}
+    bits, left = 0, FEW_ROWS + 1
+    while place and left > FEW_ROWS and bits + STEP_BITS <= 64:
+        inside = rows if not bits else rows.where(_any_of(
+            [(F.col("c") == c) & (F.shiftright("h", 64 - bits) == head) for c, (head, _) in place.items()]))
+        bits += STEP_BITS
+        counts = sorted(inside.where(F.col("c").isin(list(place))).groupBy("c", F.shiftright("h", 64 - bits).alias("head"))
+                        .count().collect())
+        left = 0
+        for c, (_, rank) in place.items():
+            for _, head, n in (r for r in counts if r["c"] == c):
+                if rank <= n:
+                    place[c], left = (head, rank), max(left, n)
+                    break
+                rank -= n
+    near = rows.where(_any_of([(F.col("c") == c) & (F.shiftright("h", 64 - bits) == head) for c, (head, _) in place.items()]))
+    found = sorted((r["c"], r["h"], r["k"]) for r in near.collect()) if place else []
+    return {c: [r[1:] for r in found if r[0] == c][rank - 1] for c, (_, rank) in place.items()}
 
 
 def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.3,
                      seed: int = 123, counts: dict[int, int] | None = None) -> DataFrame:
-    """Add ``split`` ('train'/'test') with exact per-class test quotas."""
+    """Add ``split`` ('train'/'test') with exact per-class test quotas.
+
+    ``df`` is read a few times to find the quotas' boundaries; write or checkpoint
+    it first if it is costly. The split itself is a filter, without a shuffle.
+    """
     counts = counts or class_counts(df, label)
-    quotas = holdout_quotas(counts, test_size)
-    quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
-    ranked = hash_rank(df, key, label, seed, max(counts.values()) if counts else 0)
-    side = F.when(F.col("__rank") < quota[F.col(label)], F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", side).drop("__rank")
+    return df.withColumn("split", F.when(_in_quota(df, key, label, seed, holdout_quotas(counts, test_size)), F.lit("test"))
+                         .otherwise(F.lit("train")))
+
+
+def sample_by_class(df: DataFrame, key: str, label: str, most: int, seed: int = 123) -> DataFrame:
+    """At most ``most`` rows of ``df``, each class with its share (exactly ``most`` where there are more)."""
+    counts = class_counts(df, label)
+    total = sum(counts.values())
+    if total <= most:
+        return df
+    return df.where(_in_quota(df, key, label, seed, holdout_quotas(counts, Fraction(most, total))))
+
+
+def _in_quota(df: DataFrame, key: str, label: str, seed: int, quotas: dict[int, int]) -> Column:
+    """Whether a row is among the first of its class, up to the class's quota, by seeded hash, then key."""
+    h, k = seeded_hash(seed, F.col(key)), F.col(key)
+    return _any_of([(F.col(label) == c) & ((h < last) | (h == last) & (k <= last_key))
+                    for c, (last, last_key) in quota_boundaries(df, key, label, seed, quotas).items()])
 
 
 def approx_split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 123) -> DataFrame:

@@ -3,13 +3,16 @@
 The training job fills missing features with 0, grows every smaller class
 to the size of the largest by SMOTE, splits the balanced rows 70/30 by
 class, fits the five-tree forest on the training side, reports hold-out
-metrics and saves the model. The balanced table is checkpointed once so
-that the forest's passes and the evaluation read it instead of recomputing
-the neighbour search. One seed drives oversampling, split and forest.
+metrics and saves the model. The balanced table is written beside the model, so
+that the forest's passes and the evaluation read it, and a run that fails
+later resumes from it without a new neighbour search. One seed drives
+oversampling, split and forest.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,12 @@ from loanscope.operators import metrics as M
 from loanscope.operators.model import fit_forest, predict
 from loanscope.operators.neighbours import approx_neighbours, exact_neighbours
 from loanscope.operators.smote import deficits, smote
-from loanscope.operators.split import approx_split, class_counts, stratified_split, holdout_quotas
+from loanscope.operators.split import approx_split, class_counts, stratified_split
 from loanscope.plans.features import training_rows
 from loanscope.schema import DEFAULT_AS_OF, FEATURE_COLUMNS, FEATURE_FILE_SCHEMA
 from loanscope.session import ensure_checkpoint_dir, fresh_path, scoped_path
-from loanscope.sources.sinks import latest_path, load_model, model_exists, save_model
+from loanscope.sources.provenance import current, digest_of, note_source, source_of
+from loanscope.sources.sinks import latest_path, load_model, model_exists, read_table, save_model, write_table
 from loanscope.sources.tables import (read_feature_file, read_loan_history, table_path,
                                      with_file_row_index)
 
@@ -165,66 +169,78 @@ def default_model_path(spark: SparkSession, data_dir: str, source: str = "loan_h
     return scoped_path(spark, "models", data_dir, source, str(seed), str(as_of))
 
 
-def _metrics_row(spark: SparkSession, report: DataFrame, n_balanced: int, n_train: int,
-                 n_test: int) -> DataFrame:
-    return report.select(F.lit(n_balanced).cast("bigint").alias("n_balanced"),
-                         F.lit(n_train).cast("bigint").alias("n_train"),
-                         F.lit(n_test).cast("bigint").alias("n_test"),
-                         "accuracy", "precision", "recall", "tn", "fp", "fn", "tp")
+def _balanced(spark: SparkSession, rows: DataFrame, path: str, made_from: str | None, split_first: bool,
+              test_size: float, seed: int, k: int, features: list[str], label: str) -> DataFrame:
+    """The table that the forest is fitted and measured on, written once under ``path``.
+
+    Holds the rows and the synthetic ones, and with ``split_first`` the column ``split``.
+    """
+    if made_from is None or source_of(spark, path) != made_from:
+        ensure_checkpoint_dir(spark)
+        # The rows feed several small driver-side steps (class counts, the neighbour search's
+        # sample and boxes); cut the lineage once so the feature job behind them runs once.
+        rows = rows.select(KEY, *features, label).checkpoint()
+        if split_first:
+            split = stratified_split(rows, KEY, label, test_size, seed)
+            test = split.where(F.col("split") == "test").withColumn("synthetic", F.lit(False))
+            first_new = (rows.agg(F.max(KEY)).first()[0] or -1) + 1
+            balanced = smote(spark, split.where(F.col("split") == "train").drop("split"), KEY, label, features, k, seed,
+                             first_new_key=first_new).withColumn("split", F.lit("train")).unionByName(test)
+        else:
+            balanced = smote(spark, rows, KEY, label, features, k, seed)
+        written = write_table(balanced, path)
+        if made_from:
+            note_source(spark, written, made_from)
+    return read_table(spark, path)
+
+
+def training_digest(spark: SparkSession, made_from: str, split_first: bool = False, test_size: float = TEST_SIZE,
+                    seed: int = SEED, k: int = K, features: list[str] = FEATURE_COLUMNS, label: str = LABEL) -> str:
+    """What a model is noted to be made from: the source of its rows and the settings of the training job."""
+    return digest_of(spark, [], made_from, split_first, test_size, seed, k, tuple(features), label)
 
 
 def train_evaluate(spark: SparkSession, rows: DataFrame, model_path: str,
                    split_first: bool = False, force: bool = False,
                    test_size: float = TEST_SIZE, seed: int = SEED, k: int = K,
-                   features: list[str] = FEATURE_COLUMNS, label: str = LABEL) -> DataFrame:
+                   features: list[str] = FEATURE_COLUMNS, label: str = LABEL,
+                   made_from: str | None = None, most_rows: int | None = None) -> DataFrame:
     """Oversample, split, fit, evaluate and save; returns the one-row report.
 
     ``rows`` holds a unique non-negative ``row_index``, the features and the
     label, all filled. With ``split_first`` only the training side is
     oversampled and the forest is measured on untouched real rows. An
-    existing model at ``model_path`` is kept (and evaluated) unless
-    ``force``.
+    existing model at ``model_path`` is kept (and evaluated) unless ``force``.
+
+    ``made_from`` identifies the rows' source (see :mod:`loanscope.sources.provenance`). With it,
+    balanced rows that an earlier, perhaps failed, run left under ``model_path`` are used
+    again, and a model made from another source is replaced. ``most_rows`` bounds the rows that the
+    forest is fitted on, and with them the model's size.
     """
-    ensure_checkpoint_dir(spark)
-    # The rows feed several small driver-side steps (class counts, the
-    # neighbour tree's sample, cell boxes); cut the lineage once so the
-    # feature job behind them runs once.
-    rows = rows.select(KEY, *features, label).checkpoint()
-    counts = class_counts(rows, label)
-    if split_first:
-        split = stratified_split(rows, KEY, label, test_size, seed, counts).checkpoint()
-        train_real = split.where(F.col("split") == "train").drop("split")
-        test = split.where(F.col("split") == "test").drop("split")
-        quotas = holdout_quotas(counts, test_size)
-        train_counts = {c: n - quotas[c] for c, n in counts.items()}
-        first_new = (rows.agg(F.max(KEY)).first()[0] or -1) + 1
-        train = smote(spark, train_real, KEY, label, features, k, seed,
-                      counts=train_counts, first_new_key=first_new).checkpoint()
-        n_balanced = max(train_counts.values()) * len(train_counts)
-        n_train, n_test = n_balanced, sum(quotas.values())
-    else:
-        balanced = smote(spark, rows, KEY, label, features, k, seed, counts=counts)
-        n_balanced = max(counts.values()) * len(counts)
-        bal_counts = {c: max(counts.values()) for c in counts}
-        split = stratified_split(balanced, KEY, label, test_size, seed, bal_counts).checkpoint()
-        train = split.where(F.col("split") == "train").drop("split")
-        test = split.where(F.col("split") == "test").drop("split")
-        n_test = sum(holdout_quotas(bal_counts, test_size).values())
-        n_train = n_balanced - n_test
-
-    if force or not model_exists(spark, model_path):
-        model = fit_forest(train, features, label, seed)
-        save_model(model, model_path)
-    model = load_model(model_path, spark)
-    report = M.classification_report(predict(model, test), label, "prediction")
-    return _metrics_row(spark, report, n_balanced, n_train, n_test)
+    made_from = made_from and training_digest(spark, made_from, split_first, test_size, seed, k, features, label)
+    table = _balanced(spark, rows, f"{model_path}/balanced", made_from, split_first, test_size, seed, k, features, label)
+    split = table if split_first else stratified_split(table, KEY, label, test_size, seed)
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    if force or not (current(spark, model_path, made_from) if made_from else model_exists(spark, model_path)):
+        written = save_model(fit_forest(train, features, label, seed, KEY, most_rows), model_path)
+        if made_from:
+            note_source(spark, written, made_from)
+    report = M.classification_report(predict(load_model(model_path, spark), test), label, "prediction")
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
+    return report.select(F.lit(n_train if split_first else n_train + n_test).cast("bigint").alias("n_balanced"),
+                         F.lit(n_train).cast("bigint").alias("n_train"), F.lit(n_test).cast("bigint").alias("n_test"),
+                         "accuracy", "precision", "recall", "tn", "fp", "fn", "tp")
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                       force: bool = False, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
+                       force: bool = False, as_of: str | None = DEFAULT_AS_OF,
+                       most_rows: int | None = None) -> DataFrame:
     """The training job on features built from the loan history (SMOTE before the split)."""
     path = model_path or default_model_path(spark, data_dir, as_of=as_of)
-    return train_evaluate(spark, loan_training_rows(spark, data_dir, as_of), path, force=force)
+    made_from = digest_of(spark, [table_path(data_dir, "loan_history")], as_of or str(date.today()))
+    return train_evaluate(spark, loan_training_rows(spark, data_dir, as_of), path, force=force,
+                          made_from=made_from, most_rows=most_rows)
 
 
 def train_split_first(spark: SparkSession, data_dir: str, model_path: str | None = None,

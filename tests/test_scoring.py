@@ -1,12 +1,14 @@
 """The saved forest: laws of training and agreement of every scoring path."""
 
+import shutil
+
 import pytest
-from pyspark.sql import functions as F
 
+from loanscope.operators import smote as smote_module
 from loanscope.operators.model import predict
 from loanscope.plans import scoring as S
 from loanscope.plans import training as T
-from loanscope.sources.sinks import load_model
+from loanscope.sources.sinks import load_model, versions
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,36 @@ def test_end_to_end_matches_batch(spark, sf0001, tmp_path):
         S.end_to_end(spark, sf0001, build=False, train=False, workdir=str(tmp_path / "empty"))
 
 
+def test_outputs_follow_their_inputs(spark, sf0001, tmp_path):
+    """A changed loan history rebuilds features, model and scores; an unchanged one rebuilds nothing."""
+    data, work = tmp_path / "data", str(tmp_path / "work")
+    data.mkdir()
+    shutil.copy(f"{sf0001}/feature_rows.parquet", data)
+    loans = spark.read.parquet(f"{sf0001}/loan_history.parquet")
+    loans.write.parquet(f"{data}/loan_history.parquet")
+    outputs = ("features", "model", "model/balanced", "predictions/table")
+    made = lambda: [versions(spark, f"{work}/{name}") for name in outputs]
+    S.end_to_end(spark, str(data), workdir=work)
+    S.end_to_end(spark, str(data), workdir=work)
+    assert made() == [[1]] * 4
+    loans.limit(900).write.mode("append").parquet(f"{data}/loan_history.parquet")
+    S.end_to_end(spark, str(data), workdir=work)
+    assert made() == [[1, 2]] * 4
+
+
+def test_failed_fit_resumes_from_balanced_rows(spark, sf0001, tmp_path, monkeypatch):
+    path, searches = str(tmp_path / "model"), []
+    search = smote_module.exact_neighbours
+    monkeypatch.setattr(smote_module, "exact_neighbours", lambda *a, **b: searches.append(1) or search(*a, **b))
+    with monkeypatch.context() as failing:
+        failing.setattr(T, "fit_forest", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            T.train_and_evaluate(spark, sf0001, path)
+    resumed = T.train_and_evaluate(spark, sf0001, path).first()
+    assert len(searches) == 1
+    assert resumed == T.train_and_evaluate(spark, sf0001, str(tmp_path / "other")).first()
+
+
 def test_score_changes_after_merge(spark, sf0001, trained):
     path, _ = trained
     from loanscope.plans.drops import merged_history

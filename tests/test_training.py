@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators import metrics as M
+from loanscope.operators.model import fit_forest
 from loanscope.operators.neighbours import approx_neighbours, exact_neighbours
 from loanscope.operators.smote import smote
-from loanscope.operators.split import approx_split, stratified_split, holdout_quotas
+from loanscope.operators.split import approx_split, holdout_quotas, sample_by_class, stratified_split
 from loanscope.plans import training as T
 from loanscope.schema import FEATURE_COLUMNS
 
@@ -57,6 +58,35 @@ def test_split_exact_and_partition_free(spark):
     assert per == {(False, "test"): 6, (False, "train"): 14, (True, "test"): 6, (True, "train"): 14}
 
 
+def test_split_takes_the_smallest_hashes(spark, monkeypatch):
+    """However few rows each step leaves, the test side is the head of each class by seeded hash."""
+    from loanscope.functions.random import seeded_hash
+    from loanscope.operators import split as S
+    df = spark.range(5000).select(F.col("id").alias("row_index"), (F.col("id") % 3 % 2).cast("int").alias("status"))
+    hashes = df.select("status", seeded_hash(123, F.col("row_index")), "row_index").collect()
+    expected = set()
+    for c, n in holdout_quotas({0: 3334, 1: 1666}, 0.3).items():
+        expected |= {r[2] for r in sorted(r for r in hashes if r[0] == c)[:n]}
+    for few in (4096, 1):
+        monkeypatch.setattr(S, "FEW_ROWS", few)
+        found = stratified_split(df, "row_index", "status").where("split = 'test'").collect()
+        assert {r.row_index for r in found} == expected
+
+
+def test_sample_keeps_class_shares(spark):
+    df = _rows(spark, 900, 100)
+    found = [r.status for r in sample_by_class(df, "row_index", "status", 200).collect()]
+    assert (found.count(0), found.count(1)) == (180, 20)
+    assert sample_by_class(df, "row_index", "status", 1000).count() == 1000
+
+
+def test_bounded_forest_is_smaller(spark):
+    df = spark.range(1800).select(F.col("id").alias("row_index"), *[F.rand(i).alias(c) for i, c in enumerate(COLS)],
+                                  (F.rand(9) * 2).cast("int").alias("status"))
+    full, bounded = (fit_forest(df, most_rows=n).stages[-1].totalNumNodes for n in (None, 60))
+    assert bounded <= 5 * 2 * 60 < full
+
+
 def test_split_on_feature_file(spark, sf001):
     rows = T.stratified_split_job(spark, sf001).toPandas()
     counts = rows.groupby("status").size().to_dict()
