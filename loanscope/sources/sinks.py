@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +18,6 @@ _VERSION = re.compile(r"v=(\d+)")
 COMPLETE = "complete"
 
 
-def readable(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether Spark can read a table straight at ``path`` (not versioned)."""
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -119,9 +109,3 @@ def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
     if spark is None or not model_exists(spark, path):
         raise FileNotFoundError(f"Model {path} does not exist.")
     return PipelineModel.load(latest_path(spark, path))
-
-
-def finished(spark: SparkSession, path: str) -> bool:
-    """Whether a write to the folder ``path`` was committed."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

@@ -1,9 +1,7 @@
 """Continuous jobs on Structured Streaming.
 
-Every job writes each micro-batch into its own ``batch_id=N`` folder with
-an overwrite, so a batch that is re-run after a failure replaces its own
-output instead of adding to it; the checkpoint folder keeps source
+Every job writes its micro-batches to tables in which each batch counts once,
+also after a crash (:mod:`loanscope.streaming.tables`); the checkpoint folder keeps source
 progress and operator state, so a restart resumes without losing or
-repeating input. Readers of the outputs resolve the latest version of each
-key (:mod:`loanscope.streaming.tables`).
+repeating input. Readers of the outputs take the current row of each key.
 """

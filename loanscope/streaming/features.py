@@ -26,8 +26,8 @@ from loanscope.functions.flags import missing_amount
 from loanscope.operators.features import (FEATURE_TABLE_COLUMNS, history_order_keys,
                                           loan_features, parsed_date)
 from loanscope.schema import LOAN_COLUMN_NAMES
-from loanscope.sources.sinks import readable
-from loanscope.streaming.tables import latest_by_key, write_batch
+from loanscope.streaming.tables import BATCH_COL, has_batches, latest_by_key, read_batches, write_batch
+
 
 def _key():
     return F.struct("__day", "__loan")
@@ -67,11 +67,12 @@ def start_feature_stream(spark: SparkSession, loans: DataFrame, history_store: s
             "row_key", F.struct(F.lit(batch_id).alias("b"),
                                 F.monotonically_increasing_id().alias("r")))
         write_batch(keyed, history_store, batch_id)
-        new_rows = spark.read.parquet(f"{history_store}/batch_id={batch_id}")
+        stored = read_batches(spark, history_store)
+        new_rows = stored.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
         new_keyed = _order_keys(new_rows).where(F.col("id").isNotNull())
         starts = new_keyed.groupBy("id").agg(F.min(_key()).alias("__from"))
-        if readable(spark, tails):
-            state = latest_by_key(spark, tails, ["id"]).join(starts.select("id"), "id",
+        if has_batches(spark, tails):
+            state = latest_by_key(spark, tails, ["id"], before=batch_id).join(starts.select("id"), "id",
                                                              "left_semi")
         else:
             state = spark.createDataFrame([], "id long, n_dated long, n_amount long, "
@@ -86,7 +87,6 @@ def start_feature_stream(spark: SparkSession, loans: DataFrame, history_store: s
         appended = loan_features(fresh, "default", as_of, keep=["row_key"],
                                  history_totals=in_order.select(
                                      "id", "n_dated", "n_amount", "sum_amount"))
-        stored = spark.read.option("basePath", history_store).parquet(history_store)
         touched = stored.join(late.select("id"), "id", "left_semi")
         recomputed = loan_features(touched, "default", as_of, keep=["row_key", "loan_date"])
         revised = (_order_keys(recomputed).join(late, "id")
@@ -96,10 +96,10 @@ def start_feature_stream(spark: SparkSession, loans: DataFrame, history_store: s
         out = (appended.select("row_key", *FEATURE_TABLE_COLUMNS)
                .unionByName(revised.select("row_key", *FEATURE_TABLE_COLUMNS))
                .unionByName(orphans.select("row_key", *FEATURE_TABLE_COLUMNS)))
-        write_batch(out, revisions, batch_id)
+        write_batch(out, revisions, batch_id, keys=["row_key"])
         write_batch(_add_totals(state.select("id", "n_dated", "n_amount", "sum_amount",
                                              "last_key"), _totals(new_keyed)),
-                    tails, batch_id)
+                    tails, batch_id, keys=["id"])
 
     writer = loans.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

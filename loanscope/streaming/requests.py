@@ -19,8 +19,8 @@ from loanscope.functions.requests import body_ids
 from loanscope.operators import lookup as L
 from loanscope.operators.model import predict
 from loanscope.schema import REQUEST_LOG_SCHEMA
-from loanscope.sources.sinks import read_table, readable
-from loanscope.streaming.tables import read_batches, write_batch
+from loanscope.sources.sinks import read_table
+from loanscope.streaming.tables import has_batches, read_batches, write_batch
 
 
 def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -34,11 +34,16 @@ def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
 
 
 def _new_requests(batch: DataFrame, batch_id: int, endpoint: str, outputs: list[str]) -> DataFrame:
-    """The first received row of each request that no earlier batch has answered or recorded."""
+    """The first received row of each request that no earlier batch has answered or recorded.
+
+    Clients number their requests, so a batch holds a narrow range of numbers. Earlier
+    answers are merged in order of them, and only files with that range are read.
+    """
     first = L.first_received(batch.where(F.col("endpoint") == endpoint))
+    low, high = first.agg(F.min("request_id"), F.max("request_id")).first()
     for root in outputs:
-        if readable(batch.sparkSession, root):
-            done = read_batches(batch.sparkSession, root).where(F.col("batch_id") < batch_id)
+        if low is not None and has_batches(batch.sparkSession, root):
+            done = read_batches(batch.sparkSession, root, before=batch_id).where(F.col("request_id").between(low, high))
             first = first.join(done.select("request_id"), "request_id", "left_anti")
     return first
 
@@ -56,10 +61,10 @@ def start_lookup_stream(spark: SparkSession, stream: DataFrame, snapshot_path: s
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = _split_batch(_new_requests(batch, batch_id, "get_features", [output, invalid_output]))
-        write_batch(invalid, invalid_output, batch_id)
+        write_batch(invalid, invalid_output, batch_id, sort_by="request_id")
         requests = valid.select("request_id").distinct()
         looked_up = L.lookup_elements(valid.where(F.col("pos").isNotNull()), snapshot)
-        write_batch(L.feature_responses(requests, looked_up), output, batch_id)
+        write_batch(L.feature_responses(requests, looked_up), output, batch_id, sort_by="request_id")
 
     writer = (stream.writeStream.foreachBatch(answer)
               .option("checkpointLocation", checkpoint))
@@ -75,7 +80,7 @@ def start_score_stream(spark: SparkSession, stream: DataFrame, snapshot_path: st
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = _split_batch(_new_requests(batch, batch_id, "predict", [output, invalid_output]))
-        write_batch(invalid, invalid_output, batch_id)
+        write_batch(invalid, invalid_output, batch_id, sort_by="request_id")
         requests = valid.select("request_id").distinct()
         elements = valid.where(F.col("pos").isNotNull())
         wanted = snapshot.join(elements.select("id").distinct(), "id", "left_semi")
@@ -83,7 +88,7 @@ def start_score_stream(spark: SparkSession, stream: DataFrame, snapshot_path: st
         scored = elements.join(scores, "id", "left").select(
             "request_id", "pos", "id", F.col("prediction").isNotNull().alias("is_known"),
             "prediction")
-        write_batch(L.prediction_responses(requests, scored), output, batch_id)
+        write_batch(L.prediction_responses(requests, scored), output, batch_id, sort_by="request_id")
 
     writer = (stream.writeStream.foreachBatch(answer)
               .option("checkpointLocation", checkpoint))

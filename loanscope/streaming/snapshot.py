@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanscope.operators.snapshot import SNAPSHOT_COLUMNS, borrower_partials, snapshot_from_partials
 from loanscope.schema import LOAN_HISTORY_SCHEMA
-from loanscope.sources.sinks import readable
-from loanscope.streaming.tables import latest_by_key, write_batch
+from loanscope.streaming.tables import has_batches, latest_by_key, write_batch
 
 
 def loan_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -39,10 +38,10 @@ def start_snapshot_stream(spark: SparkSession, loans: DataFrame, output: str, ch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         vectors = snapshot_from_partials(batch).select(*SNAPSHOT_COLUMNS)
-        if readable(spark, output):
+        if has_batches(spark, output):
             unchanged = current_snapshot(spark, output)
             vectors = vectors.exceptAll(unchanged.join(vectors.select("id"), "id", "left_semi"))
-        write_batch(vectors, output, batch_id)
+        write_batch(vectors, output, batch_id, keys=["id"])
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -4,9 +4,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanscope.sources.sinks import read_table, table_exists, versions, write_table
-from loanscope.streaming.tables import read_batches, write_batch
+from loanscope.streaming.tables import _valid, has_batches, latest_by_key, read_batches, write_batch
 
 
 def test_versioned_writes_keep_old_versions(spark):
@@ -29,3 +30,29 @@ def test_stream_batch_written_once(spark):
     write_batch(spark.range(2), root, 1)
     rows = read_batches(spark, root).groupBy("batch_id").count().collect()
     assert sorted((r.batch_id, r["count"]) for r in rows) == [(0, 4), (1, 2)]
+
+
+def test_attempts_without_a_commit_do_not_count(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="batches-"), "out")
+    assert not has_batches(spark, root)
+    spark.range(9).withColumn("batch_id", F.lit(0)).write.parquet(f"{root}/rows-{'0' * 32}")
+    assert not has_batches(spark, root)
+    write_batch(spark.range(4), root, 0)
+    assert read_batches(spark, root).count() == 4
+    # Two attempts that both got as far as a commit: every reader takes the same one.
+    open(f"{root}/_commits/0_0_{'0' * 32}", "w").close()
+    assert read_batches(spark, root).count() == 9
+
+
+def test_folders_stay_few(spark, monkeypatch):
+    monkeypatch.setattr("loanscope.streaming.tables.MERGED", 3)
+    roots = [os.path.join(tempfile.mkdtemp(prefix="batches-"), "out") for _ in range(2)]
+    for batch in range(20):
+        rows = spark.createDataFrame([(batch % 4, batch), (100 + batch, batch)], "k int, v int")
+        write_batch(rows, roots[0], batch, keys=["k"])
+        write_batch(rows, roots[1], batch, sort_by="k")
+    assert all(len(_valid(spark, root)) <= 6 for root in roots)
+    assert read_batches(spark, roots[1]).count() == 40 > read_batches(spark, roots[0]).count()
+    assert read_batches(spark, roots[1], before=5).count() == 10
+    expected = {b % 4: b for b in range(20)} | {100 + b: b for b in range(20)}
+    assert all({r.k: r.v for r in latest_by_key(spark, root, ["k"]).collect()} == expected for root in roots)

@@ -10,15 +10,18 @@ from loanscope.operators import lookup as L
 from loanscope.operators.merge import applicable_drop_rows, latest_drop_rows, merge_drop
 from loanscope.operators.snapshot import latest_snapshot
 from loanscope.operators.features import loan_features
+from loanscope.operators.model import predict
 from loanscope.plans import drops as D
+from loanscope.plans import scoring, streams
+from loanscope.plans import training as T
 from loanscope.plans.features import loans, write_snapshot
 from loanscope.schema import REQUEST_LOG_SCHEMA
-from loanscope.sources.sinks import read_table
+from loanscope.sources.sinks import load_model, read_table
 from loanscope.streaming import drops as SD
 from loanscope.streaming import features as SF
 from loanscope.streaming import requests as SR
 from loanscope.streaming import snapshot as SS
-from loanscope.streaming.tables import latest_by_key
+from loanscope.streaming.tables import read_batches
 from tests.helpers import assert_same_rows
 
 
@@ -74,12 +77,12 @@ def test_lookup_stream_answers_each_request_once(spark, sf0001):
     spark.createDataFrame(files[2], REQUEST_LOG_SCHEMA).coalesce(1).write.parquet(f"{src}/f2")
     stream = SR.request_stream(spark, src + "/*", max_files_per_trigger=1)
     SR.start_lookup_stream(spark, stream, snap_path, out, bad, ck).awaitTermination()
-    rows = spark.read.option("basePath", out).parquet(out).collect()
+    rows = read_batches(spark, out).collect()
     assert sorted(r.request_id for r in rows) == [1, 3, 4]
     got = {r.request_id: r.response for r in rows}
     assert set(got[1]) == {a, -1} and got[1][-1] == [] and len(got[1][a]) == 5
     assert got[3] == {}
-    invalid = spark.read.option("basePath", bad).parquet(bad).collect()
+    invalid = read_batches(spark, bad).collect()
     assert [r.request_id for r in invalid] == [2]
 
 
@@ -114,14 +117,56 @@ def test_merge_stream_equals_batch_and_is_idempotent(spark, sf0001):
     names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     _drop_files(lines, src, [lines.where(F.col("file_name") == n) for n in names])
     up, qu, ck = (os.path.join(work, x) for x in ("up", "qu", "ck"))
+    hist = D.history(spark, sf0001)
+    SD.start_loan_table(hist, up)
     stream = SD.drop_line_stream(spark, src + "/*", max_files_per_trigger=1)
     SD.start_merge_stream(spark, stream, up, qu, ck).awaitTermination()
-    hist = D.history(spark, sf0001)
-    got = SD.merged_table(spark, hist, up).toPandas()
+    got = SD.current_loans(spark, up).toPandas()
     exp = merge_drop(hist, latest_drop_rows(applicable_drop_rows(lines))).toPandas()
     assert_same_rows(got, exp)
     # Re-sending the first file changes nothing.
     lines.where(F.col("file_name") == names[0]).coalesce(1).write.parquet(src + "/again")
     stream = SD.drop_line_stream(spark, src + "/*", max_files_per_trigger=1)
     SD.start_merge_stream(spark, stream, up, qu, ck).awaitTermination()
-    assert_same_rows(SD.merged_table(spark, hist, up).toPandas(), exp)
+    assert_same_rows(SD.current_loans(spark, up).toPandas(), exp)
+
+
+@pytest.fixture(scope="module")
+def model_path(spark, sf0001):
+    path = T.default_model_path(spark, sf0001)
+    T.train_and_evaluate(spark, sf0001, path).collect()
+    return path
+
+
+def test_scores_follow_the_drops(spark, sf0001, model_path, tmp_path):
+    """File by file, with a crash in the middle and a file sent twice: the scores equal those of the merged table."""
+    lines, model = D.drop_lines(spark, sf0001), load_model(model_path)
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    src, loan_table, scores, bad, ck = (str(tmp_path / x) for x in ("in", "loans", "scores", "bad", "ck"))
+    files = [lines.where(F.col("file_name") == n) for n in [*names, names[0]]]
+    _drop_files(lines, src, files[:2])
+    SD.start_loan_table(D.history(spark, sf0001), loan_table)
+    SD.start_score_table(spark, loan_table, model, scores, "2022-01-01")
+    run = lambda: SD.start_rescore_stream(
+        spark, SD.drop_line_stream(spark, src + "/*", max_files_per_trigger=1), model, loan_table, bad, scores, ck,
+        "2022-01-01").awaitTermination()
+    run()
+    # The third file's loans are merged, then the attempt dies before any score is written.
+    SD._merge(files[2], 2, loan_table, bad)
+    for i, part in enumerate(files[2:], 2):
+        part.coalesce(1).write.parquet(f"{src}/part{i:03d}")
+    run()
+    merged = latest_snapshot(D.merged_history(spark, sf0001), "2022-01-01")
+    expected = {r.id: r.prediction for r in predict(model, merged).collect()}
+    assert {r.id: r.prediction for r in SD.current_scores(spark, scores).collect()} == expected
+    job = streams.stream_score_after_merge(spark, sf0001, str(tmp_path / "job"), model_path)
+    assert {r.id: r.prediction for r in job.collect()} == expected
+    again = {r.id: r.prediction for r in scoring.score_after_merge(spark, sf0001, model_path).collect()}
+    assert again.items() <= expected.items()
+
+
+def test_score_stream_equals_batch(spark, sf0001, model_path):
+    found = streams.stream_score(spark, sf0001, model_path=model_path).collect()
+    batch = scoring.prediction_responses(spark, sf0001, model_path).collect()
+    responses = lambda rows: {r.request_id: (r.predictions, r.invalid_user_ids) for r in rows}
+    assert responses(found) == responses(batch) and len(found) == len(batch) > 0
