@@ -7,6 +7,8 @@ and return the written table.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from loanscope.operators.features import (FEATURE_TABLE_COLUMNS, age_and_tenure_
                                           loan_features, parsed_date, zero_filled)
 from loanscope.operators.snapshot import latest_snapshot
 from loanscope.schema import DEFAULT_AS_OF, FEATURE_COLUMNS
-from loanscope.session import fresh_path
-from loanscope.sources.sinks import read_table, write_table
+from loanscope.session import fresh_path, scoped_path
+from loanscope.sources.provenance import digest_of, note_source, source_of
+from loanscope.sources.sinks import latest_path, read_table, write_table
 from loanscope.sources.tables import read_loan_history, table_path
 
 
@@ -219,7 +222,35 @@ def latest_features_snapshot(spark: SparkSession, data_dir: str,
     return read_table(spark, output)
 
 
-def write_snapshot(snapshot: DataFrame, output: str, force: bool = True) -> None:
-    """Write a snapshot clustered and sorted by id, so id lookups prune files."""
+def write_snapshot(snapshot: DataFrame, output: str, force: bool = True) -> str:
+    """Write a snapshot clustered and sorted by id, so id lookups prune files; return its folder."""
     clustered = snapshot.repartitionByRange("id").sortWithinPartitions("id")
-    write_table(clustered, output, force=force)
+    return write_table(clustered, output, force=force)
+
+
+def saved_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = DEFAULT_AS_OF) -> str:
+    """Folder of the snapshot that lookups are served from, built anew only when the loan history has changed.
+
+    Beside it, ``ids-N`` holds each file's smallest id.
+    """
+    path = scoped_path(spark, "snapshots", data_dir, str(as_of))
+    history = table_path(data_dir, "loan_history")
+    made_from = digest_of(spark, [history], as_of or str(date.today()))
+    if source_of(spark, path) != made_from:
+        written = write_snapshot(latest_snapshot(read_loan_history(spark, history), as_of), path)
+        (spark.read.parquet(written).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min("id").alias("first_id"))
+         .coalesce(1).write.parquet(written.replace("/v=", "/ids-")))
+        note_source(spark, written, made_from)
+    return latest_path(spark, path)
+
+
+def snapshot_of(spark: SparkSession, written: str, ids: DataFrame) -> DataFrame:
+    """The saved snapshot's rows from only those files that can hold one of ``ids`` (column ``id``)."""
+    files = spark.read.parquet(written.replace("/v=", "/ids-")).orderBy("first_id").collect()
+    whole = spark.read.parquet(written)
+    if not files:
+        return whole
+    # How many files begin at or before an id tells the file that can hold it; one number a file reaches the driver.
+    place = F.size(F.filter(F.array(*[F.lit(f["first_id"]).cast("long") for f in files]), lambda first: first <= F.col("id")))
+    wanted = {r[0] for r in ids.where("id is not null").select(place).distinct().collect()} - {0}
+    return spark.read.schema(whole.schema).parquet(*[files[i - 1]["file"] for i in sorted(wanted)]) if wanted else whole.limit(0)

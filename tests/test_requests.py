@@ -10,6 +10,7 @@ from loanscope.operators.snapshot import latest_snapshot
 from loanscope.plans import drops as D
 from loanscope.plans import oracle
 from loanscope.plans import requests as R
+from loanscope.plans.features import saved_snapshot, snapshot_of
 from tests.helpers import assert_same_rows, duck
 
 
@@ -78,3 +79,19 @@ def test_replay_equals_a_full_rebuild_of_each_day(spark, request, which):
                 assert list(r.features) == pytest.approx(list(known[r.id])[2:])
             else:
                 assert r.loan_id != r.loan_id and len(r.features) == 0
+
+
+def test_lookups_read_only_files_with_requested_ids(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many files as partitions
+    written = saved_snapshot(spark, sf0001, "2021-06-30")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert saved_snapshot(spark, sf0001, "2021-06-30") == written
+    every = spark.read.parquet(written)
+    ids = sorted(r.id for r in every.select("id").collect())
+    for wanted in ([ids[0]], [ids[-1], None], [ids[0], ids[-1], ids[len(ids) // 2]], [ids[0] - 1], []):
+        asked = spark.createDataFrame([(i,) for i in wanted], "id long")
+        part = snapshot_of(spark, written, asked)
+        known = [i for i in wanted if i in ids]
+        assert len(part.inputFiles()) <= len(known)
+        assert sorted(r.id for r in part.join(asked, "id", "left_semi").collect()) == sorted(known)
+    assert len(every.inputFiles()) > 2
