@@ -16,7 +16,7 @@ def bound_batches(spark: SparkSession) -> None:
     By default a batch holds 10,000 rows however long they are; executors then keep buffers
     of that size outside their heap.
     """
-    if spark.conf.get(BATCH_SETTING, "") == "":
+    if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 

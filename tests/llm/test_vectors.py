@@ -8,6 +8,7 @@ import pytest
 from loanscope.llm.clusters import centroid_clusters, nearest_centroids
 from loanscope.llm.codebooks import product_codes
 from loanscope.llm.covertree import assign, build_tree
+from loanscope.llm.storage import bound_batches
 from loanscope.llm.vectors import squared_distances
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, vector string, ids int"
@@ -100,3 +101,14 @@ def test_largest_components_stay_exact():
     assert squared_distances(far, far)[0].tolist() == [0, 32, 64 * 2**54]
     labels, away = nearest_centroids(far, np.zeros((3, 2)), far, np.zeros((3, 2)))
     assert labels.tolist() == [0, 1, 2] and away.tolist() == [0, 0, 0]
+
+
+def test_batches_are_bounded_unless_set(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    bound_batches(spark)
+    assert spark.conf.get(setting) == "4000000"
+    spark.conf.set(setting, "9000000")
+    bound_batches(spark)
+    assert spark.conf.get(setting) == "9000000"
+    spark.conf.unset(setting)
