@@ -6,14 +6,15 @@ passages in one distributed pass, gives the strongest latent directions. They
 are what any text shares, so vectors are compared with those directions scaled
 down by their strength. Long items are cut into pieces of a passage's length for
 this, since no single passage is close to all of a long item. An item that many documents hold makes its own words
-common, and some items have no others, so texts with three words in a row from
-an item are candidates too, however common the words are. Candidates are then
+common and becomes a latent direction itself, and some items have common words only. So texts with enough of
+an item's rarest words close together are candidates too, however common those are. Candidates are then
 checked word by word: the longest common subsequence with the item, and with
 the item's answer, must cover most of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.llm.text import BASE, slices, span_hashes, utf8, words
+from loanscope.llm.text import slices, span_hashes, utf8, words
 
 STEP = 16
-RUN = 3
+MOST_HITS = 2_000_000
 BLOCK_ITEMS = 5000
 DIRECTIONS = 32
 SPARE_DIRECTIONS = 8
@@ -99,64 +100,55 @@ def _pieces(items: list[Item]) -> tuple[list[np.ndarray], np.ndarray]:
     return [p for own in cut for p in own], np.repeat(np.arange(len(items)), [len(own) for own in cut])
 
 
-def _runs(terms: np.ndarray) -> np.ndarray:
-    """Hash of the ``RUN`` words from each word on, as far as there are as many."""
-    size = max(0, len(terms) - RUN + 1)
-    out = np.zeros(size, np.uint64)
-    for k in range(RUN):
-        out = out * BASE + terms[k:k + size].astype(np.uint64)
-    return out
-
+class RareWords:
+    """The rarest words of each item, to find where texts may hold it with other words in between.
 
-class RunIndex:
-    """Where the items have which ``RUN`` words in a row."""
+    A text that holds ``min_common`` of an item misses the rest of its words at most. So of that
+    many words and ``least`` more, whichever they are, it has ``least``; the rarest are seldom met by chance.
+    """
 
-    def __init__(self, items: list[Item], min_common: float):
-        runs = [_runs(i.words) for i in items]
-        sizes = np.array([len(r) for r in runs])
-        every = np.concatenate(runs)
-        order = np.argsort(every, kind="stable")
-        self.runs, start = np.unique(every[order], return_index=True)
-        self.posted = np.append(start, len(every))
-        self.item = np.repeat(np.arange(len(items)), sizes)[order]
-        self.place = (np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
+    def __init__(self, items: list[Item], counts: np.ndarray, min_common: float):
         self.lengths = np.array([len(i.words) for i in items])
-        self.slack = self.lengths - np.ceil(self.lengths * min_common - 1e-9).astype(np.int64)
-        # A changed word breaks up to RUN runs; what is left lies in two neighbouring stretches at most.
-        self.least = np.maximum(1, (self.lengths - RUN + 2 - RUN * self.slack) // 2)
-
-    def stretches(self, terms: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Rows, items, and the words from and to which a row may hold the item, given runs they share.
-
-        A stretch has room for as many words put in or left out as an item may miss,
-        and shares as many runs as that many changes must leave.
-        """
-        if not len(self.runs) or len(terms) < RUN:
-            return (np.zeros(0, np.int64),) * 4
-        known = terms >= 0
-        at = np.flatnonzero(np.logical_and.reduce([known[k:len(terms) - RUN + 1 + k] for k in range(RUN)]))
-        run = _runs(terms)[at]
-        i = np.minimum(np.searchsorted(self.runs, run), len(self.runs) - 1)
-        hit = self.runs[i] == run
-        at, i = at[hit], i[hit]
+        need = np.ceil(self.lengths * min_common - 1e-9).astype(np.int64)
+        self.least = np.minimum(need, np.maximum(3, self.lengths // 4))
+        taken = self.lengths - need + self.least
+        rare = [np.unique(i.words[np.argsort(counts[i.words], kind="stable")[:n]]) for i, n in zip(items, taken)]
+        self.terms = np.concatenate(rare)
+        self.item = np.repeat(np.arange(len(items)), [len(r) for r in rare])
+        self.posted = np.searchsorted(self.item, np.arange(len(items) + 1))
+
+    def stretches(self, terms: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Rows, items, and the words from and to which a row may hold the item within twice the item's length."""
+        used = np.flatnonzero(terms >= 0)
+        used = used[np.argsort(terms[used], kind="stable")]
+        begin = np.searchsorted(terms[used], self.terms)
+        times = np.searchsorted(terms[used], self.terms, side="right") - begin
+        before = np.append(0, np.cumsum(times))[self.posted]
+        low = 0
+        while low < len(self.lengths):
+            # A few items at a time, so that memory stays bounded however common their words are.
+            high = max(low + 1, int(np.searchsorted(before, before[low] + MOST_HITS, side="right")) - 1)
+            own = slice(self.posted[low], self.posted[high])
+            many = times[own]
+            at = used[np.arange(many.sum()) + np.repeat(begin[own] - np.cumsum(many) + many, many)]
+            yield self._close_together(at, np.repeat(self.item[own], many), first)
+            low = high
+
+    def _close_together(self, at, item, first):
+        order = np.lexsort((at, item))
+        at, item = at[order], item[order]
         row = np.searchsorted(first, at, side="right") - 1
-        inside = at + RUN <= first[row + 1]
-        at, i, row = at[inside], i[inside], row[inside]
-        times = self.posted[i + 1] - self.posted[i]
-        post = np.arange(times.sum()) + np.repeat(self.posted[i] - np.cumsum(times) + times, times)
-        item, row = self.item[post], np.repeat(row, times)
-        # Runs that put the item's first word at nearly the same place share a stretch.
-        width = self.slack[item] + 1
-        near = (np.repeat(at, times) - self.place[post]) // width
-        order = np.lexsort((near, item, row))
-        row, item, near, width = row[order], item[order], near[order], width[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (near[1:] != near[:-1])
-        enough = np.diff(np.append(np.flatnonzero(new), len(row))) >= self.least[item[new]]
-        row, item, low = (x[new][enough] for x in (row, item, near * width))
-        slack = self.slack[item]
-        return (row, item, np.maximum(first[row], low - slack),
-                np.minimum(first[row + 1], low + 2 * slack + self.lengths[item]))
+        last = np.arange(len(at)) + self.least[item] - 1
+        inside = last < len(at)
+        last = np.where(inside, last, 0)
+        width = 2 * self.lengths[item]
+        kept = inside & (item[last] == item) & (row[last] == row) & (at[last] - at < width)
+        at, item, row, width = at[kept], item[kept], row[kept], width[kept]
+        cell = at // width
+        new = np.ones(len(at), bool)
+        new[1:] = (item[1:] != item[:-1]) | (row[1:] != row[:-1]) | (cell[1:] != cell[:-1])
+        item, row, low = item[new], row[new], (cell * width)[new]
+        return row, item, np.maximum(first[row], low - width[new]), np.minimum(first[row + 1], low + 2 * width[new])
 
 
 def _summed(values: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
@@ -184,11 +176,8 @@ def _collected(table: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def _term_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Inverse document frequency of the vocabulary over all strides.
-
-    Terms in over a hundredth weigh nothing: what they alone would show is found by words in a row.
-    """
+def _term_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """In how many strides each word of the vocabulary occurs, and the number of all strides."""
     size = len(vocabulary)
 
     def count(batches):
@@ -203,8 +192,15 @@ def _term_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
                                          ["direction", "sums"])
 
     counts = _collected(docs.mapInArrow(count, _SUMS), size + 1)
-    counts = counts[0] if len(counts) else np.zeros(size + 1)
-    return np.where(counts[:size] > max(20, counts[size] / 100), 0, np.log((counts[size] + 1) / (counts[:size] + 1)))
+    return counts[0] if len(counts) else np.zeros(size + 1)
+
+
+def _weights(counts: np.ndarray) -> np.ndarray:
+    """Inverse document frequencies for the cosine.
+
+    Terms in over a hundredth of the strides weigh nothing there; items that they make up are found by ``RareWords``.
+    """
+    return np.where(counts[:-1] > max(20, counts[-1] / 100), 0, np.log((counts[-1] + 1) / (counts[:-1] + 1)))
 
 
 def latent_directions(docs: DataFrame, vocabulary: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -262,9 +258,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0
 
     ``benchmark`` has ``item_id`` and ``text``. Returns one row per document and item
     found: ``doc_id``, ``item_id``, ``word`` (where the closest passage begins),
-    ``cosine`` (null if only words in a row led to the item), and ``common`` and
+    ``cosine`` (null if only the item's rarest words led to it), and ``common`` and
     ``answer``, the shares of the item's and of its answer's words that the passage
-    has in the same order. Every passage of every whole text is searched. Items are taken in blocks of 5000, so what tasks hold
+    has in the same order. Every passage of every whole text is searched, and no item is missed that
+    stands within twice its length. Items are taken in blocks of 5000, so what tasks hold
     has a fixed size however large the benchmark is. Null and empty texts hold
     nothing; other columns are ignored.
     """
@@ -284,7 +281,8 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
     items, vocabulary = read_items(rows)
     if not items:
         return docs.sparkSession.createDataFrame([], schema)
-    weights = _term_weights(docs, vocabulary)
+    counts = _term_counts(docs, vocabulary)
+    weights = _weights(counts)
     pieces, whole = _pieces(items)
     vectors = [np.unique(p, return_counts=True) for p in pieces]
     lengths = np.array([len(i.words) for i in items])
@@ -299,7 +297,7 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
     holder, product = holder[order], (np.concatenate([n for _, n in vectors]) * weights[term] ** 2)[order]
     posted = np.searchsorted(term[order], np.arange(len(vocabulary) + 1))
 
-    in_a_row = RunIndex(items, min_common)
+    rare = RareWords(items, counts, min_common)
 
     def shares(i, text):
         """Shares of an item's and of its answer's words in the text, or None if one is too small."""
@@ -364,10 +362,15 @@ def _leaked(docs, rows, min_cosine, min_common, min_answer):
                 if told and told[0] > best.get((r, i), (0, 0, 0))[2]:
                     best[r, i] = (w, c, *told)
             close = set(best)
-            for r, i, lo, hi in zip(*(x.tolist() for x in in_a_row.stretches(terms, first))):
-                told = None if (r, i) in close else shares(i, terms[lo:hi])
-                if told and told[0] > best.get((r, i), (0, 0, 0))[2]:
-                    best[r, i] = (lo - int(first[r]), None, *told)
+            for found in rare.stretches(terms, first):
+                for r, i, lo, hi in zip(*(x.tolist() for x in found)):
+                    if (r, i) in close or not shares(i, terms[lo:hi]):
+                        continue
+                    half = -(-int(lengths[i]) // 2)
+                    for begins in range(lo, hi, half):
+                        told = shares(i, terms[begins:min(hi, begins + 5 * half)])
+                        if told and told[0] > best.get((r, i), (0, 0, 0))[2]:
+                            best[r, i] = (begins - int(first[r]), None, *told)
             names = part["doc_id"].to_pylist()
             columns = list(zip(*((names[row], items[i].item_id, *v) for (row, i), v in best.items()))) or [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]

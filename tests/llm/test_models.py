@@ -116,6 +116,41 @@ def test_leaks_of_items_with_common_words_only(spark):
     assert {(r.doc_id, r.item_id) for r in found} == planted
 
 
+def holds(item, text, width):
+    """Whether some ``width`` words of the text have 7 in 10 of the item's words in order, and 6 in 10 of its last three."""
+    need, found = -(-7 * len(item) // 10), False
+    for a in range(max(1, len(text) - width + 1)):
+        part = text[a:a + width]
+        found = found or (common_subsequence(item, part) >= need and common_subsequence(item[-3:], part) >= 2)
+    return found
+
+
+@pytest.mark.parametrize("copies", [5, 20, 200])
+def test_leaks_of_stretched_items_against_every_passage(spark, copies):
+    pick, pool, common = random.Random(copies), made_up_words(9, 3000), made_up_words(10, 40)
+    items = [[pick.choice(pool) for _ in range(36)], [pick.choice(common) for _ in range(30)]]
+    texts = []
+    for i in range(600):
+        found = [pick.choice(common if pick.random() < 0.5 else pool) for _ in range(pick.randint(1, 90))]
+        if i < 2 * copies:
+            # Stretched by a word after every second one, so that no three stay in a row.
+            at = pick.randint(0, len(found))
+            found[at:at] = [w for k, v in enumerate(items[i % 2]) for w in ([v, pick.choice(pool)] if k % 2 else [v])]
+        texts.append(found)
+    found = leaked_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+                            spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    number = {w: n for n, w in enumerate(dict.fromkeys(pool + common))}
+    texts, items = ([np.array([number[w] for w in t]) for t in side] for side in (texts, items))
+    assert found >= {(i, i % 2) for i in range(2 * copies)}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            if (i, j) in found:
+                assert holds(item, text, 4 * len(item))
+            else:
+                assert not holds(item, text, 2 * len(item))
+
+
 def test_leaks_of_long_items(spark):
     pick, pool = random.Random(8), made_up_words(8, 20_000)
     items = [(i, " ".join(pick.choice(pool) for _ in range(n))) for i, n in enumerate((500, 1500, 4000))]
