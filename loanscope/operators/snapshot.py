@@ -12,7 +12,7 @@ than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.functions.dates import as_date, day_number
@@ -77,3 +77,35 @@ def snapshot_from_partials(partials: DataFrame) -> DataFrame:
 def latest_snapshot(loans: DataFrame, as_of: str | Column | None = None) -> DataFrame:
     """One row per borrower with its current zero-filled feature vector."""
     return snapshot_from_partials(borrower_partials(loans, as_of))
+
+
+def month_end_snapshots(loans: DataFrame, first: str, last: str) -> DataFrame:
+    """Each borrower's vector as it stood at every month end from ``first`` to ``last``.
+
+    Equals ``latest_snapshot`` of the loans dated up to each month end, valued on that day; undated
+    loans are left out. Loans are added up by borrower and month in one pass, so a borrower
+    has at most one row a month when the months are put in order.
+    """
+    day = parsed_date(loans, "loan_date", "default")
+    first, last = F.last_day(F.lit(first).cast("date")), F.last_day(F.lit(last).cast("date"))
+    dated = loans.where(F.col("id").isNotNull() & (day <= last)).select(
+        F.col("id").cast("bigint").alias("id"), F.greatest(F.last_day(day), first).alias("month"),
+        missing_amount(F.col("loan_amount")).alias("amount"), F.struct(day_number(day), F.col("loan_id")).alias("place"),
+        F.struct(F.col("loan_id").cast("bigint").alias("loan_id"),
+                 parsed_date(loans, "birthday", "default").alias("birthday"),
+                 parsed_date(loans, "job_start_date", "default").alias("job_start"),
+                 encode_car_flag(F.col("flag_own_car")).alias("flag")).alias("loan"))
+    months = dated.groupBy("id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"),
+                                              F.count("amount").alias("n_amounts"), F.max_by("loan", "place").alias("loan"))
+    order = Window.partitionBy("id").orderBy("month")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.add_months(F.trunc(F.lead("month").over(order), "month"), -1), F.trunc(last, "month"))
+    held = months.select(
+        "id", "loan", F.sum("n").over(so_far).alias("n"),
+        F.try_divide(F.sum("total").over(so_far), F.sum("n_amounts").over(so_far)).alias("average"),
+        F.sequence(F.trunc("month", "month"), until, F.expr("interval 1 month")).alias("months"))
+    rows = held.withColumn("month", F.explode("months")).withColumn("month_end", F.last_day("month"))
+    age, years = age_and_tenure_columns(F.col("loan.birthday"), F.col("loan.job_start"), F.col("month_end"), "default")
+    values = [age, years, F.col("n") - 1, F.col("average"), F.col("loan.flag")]
+    return rows.select("month_end", "id", "loan.loan_id", *[
+        F.coalesce(v.cast("double"), F.lit(0.0)).alias(name) for name, v in zip(FEATURE_COLUMNS, values)])

@@ -2,10 +2,14 @@
 
 import shutil
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loanscope.operators import smote as smote_module
+from loanscope.operators.features import parsed_date
 from loanscope.operators.model import predict
+from loanscope.operators.snapshot import latest_snapshot, month_end_snapshots
 from loanscope.plans import scoring as S
 from loanscope.plans import training as T
 from loanscope.sources.sinks import load_model, versions
@@ -125,3 +129,24 @@ def test_score_changes_after_merge(spark, sf0001, trained):
            .select("id", "prediction").collect()}
     expected = {i: (old.get(i), p) for i, p in new.items() if old.get(i) != p}
     assert changes == expected
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_month_ends_equal_snapshots_of_loans_known_by_then(spark, request, tables):
+    loans = spark.read.parquet(request.getfixturevalue(tables) + "/loan_history.parquet")
+    found = month_end_snapshots(loans, "2019-11-30", "2020-03-31").toPandas()
+    assert sorted(found.month_end.astype(str).unique()) == ["2019-11-30", "2019-12-31", "2020-01-31", "2020-02-29", "2020-03-31"]
+    for day in ("2019-11-30", "2020-02-29", "2020-03-31"):
+        known = loans.where(parsed_date(loans, "loan_date", "default") <= F.lit(day).cast("date"))
+        plain = latest_snapshot(known, day).toPandas().sort_values("id").reset_index(drop=True)
+        own = found[found.month_end.astype(str) == day].drop(columns="month_end").sort_values("id").reset_index(drop=True)
+        pd.testing.assert_frame_equal(own, plain, rtol=1e-9)
+
+
+def test_scored_month_ends(spark, sf0001, trained):
+    scored = S.score_month_ends(spark, sf0001, trained[0])
+    assert scored.select("month_end").distinct().count() == 48
+    assert scored.groupBy("month_end", "id").count().where("count > 1").isEmpty()
+    assert {r[0] for r in scored.select("prediction").distinct().collect()} <= {0, 1}
+    with pytest.raises(FileNotFoundError):
+        S.score_month_ends(spark, sf0001, trained[0] + "-none")

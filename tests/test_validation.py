@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanscope.operators.drift import distribution_distances
 from loanscope.plans.features import feature_table
 from loanscope.plans.serving import answered, file_vectors, serve_feature_file
-from loanscope.plans.validation import backtest_by_year, feature_drift
+from loanscope.plans.validation import backtest_by_year, error_rates_by_group, feature_drift, group_error_rates
 from loanscope.schema import FEATURE_COLUMNS
 
 
@@ -82,3 +82,25 @@ def test_answers_keep_order_and_repeats(spark):
 def test_serving_needs_its_model(spark, sf0001, tmp_path):
     with pytest.raises(FileNotFoundError):
         serve_feature_file(spark, sf0001, model_path=str(tmp_path / "none"))
+
+
+def test_group_error_rates_by_hand(spark):
+    rows = [("F", None, 0, 0), ("F", "x", 0, 1), ("F", "x", 1, 1), ("M", "x", 1, 0), (None, " x", 0, 0), (None, "X", 0, 0)]
+    scored = spark.createDataFrame(rows, "sex string, work string, status int, prediction int")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in group_error_rates(scored, ("sex", "work")).collect()}
+    assert found == {
+        ("sex", "F"): (3, 1, 2, 0.5, 0.0, pytest.approx(0.5)), ("sex", "M"): (1, 1, 0, None, 1.0, pytest.approx(1.5)),
+        ("sex", None): (2, 0, 0, 0.0, None, pytest.approx(1.5)), ("work", None): (1, 0, 0, 0.0, None, pytest.approx(1.5)),
+        ("work", "x"): (3, 2, 2, 1.0, 0.5, pytest.approx(0.5)), ("work", " x"): (1, 0, 0, 0.0, None, pytest.approx(1.5)),
+        ("work", "X"): (1, 0, 0, 0.0, None, pytest.approx(1.5))}
+    refused = group_error_rates(scored.withColumn("prediction", F.lit(1)), ("sex",)).collect()
+    assert {r.approval_ratio for r in refused} == {None}
+    assert group_error_rates(scored.limit(0), ("sex",)).count() == 0
+
+
+def test_group_totals_match_the_backtest(spark, sf0001):
+    (year,) = backtest_by_year(spark, sf0001, years=(2021,)).collect()
+    totals = error_rates_by_group(spark, sf0001).groupBy("attribute").agg(
+        F.sum("n").alias("n"), F.sum("n_bad").alias("bad"), F.sum("n_refused").alias("refused")).collect()
+    assert len(totals) == 3
+    assert {tuple(r)[1:] for r in totals} == {(year.n_test, year.fn + year.tp, year.fp + year.tp)}
