@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators import metrics as M
-from loanscope.operators.model import fit_forest
+from loanscope.operators.model import fit_forest, predict, split_thresholds, times_drawn
 from loanscope.operators.neighbours import approx_neighbours, exact_neighbours
 from loanscope.operators.smote import smote
 from loanscope.operators.split import approx_split, holdout_quotas, sample_by_class, stratified_split
@@ -205,3 +205,31 @@ def test_incomplete_rows_list_null_columns(spark, sf001):
         assert r.null_columns == nulls
     complete = T.complete_rows(T.feature_file(spark, sf001)).count()
     assert complete + len(rows) == len(raw)
+
+
+def _noisy_rows(spark, n):
+    df = spark.range(n).select(F.col("id").alias("row_index"), *[F.floor(F.rand(i) * 8).alias(c) for i, c in enumerate(COLS)])
+    return df.withColumn("status", ((F.col(COLS[0]) > 3) & (F.col(COLS[1]) > 1)).cast("int")).checkpoint()
+
+
+def test_binned_forest_does_not_depend_on_partitions(spark):
+    """Rows in the same bins are fitted as one; how the table is partitioned changes neither forest nor partition size."""
+    df = _noisy_rows(spark, 6000)
+    models = [fit_forest(df.repartition(n), plain_rows=0) for n in (1, 7)]
+    assert len({m.stages[-1].toDebugString.split("\n", 1)[1] for m in models}) == 1
+    scored = predict(models[0], df)
+    assert scored.columns == [*df.columns, "prediction"]
+    assert scored.where("prediction = status").count() > 0.97 * 6000
+
+
+def test_split_thresholds():
+    """A frequent value gets a bin of its own; few values are all kept apart."""
+    values = np.concatenate([np.full(5000, 3.0), np.linspace(0, 6, 5001)])
+    found = np.array(split_thresholds(values))
+    assert len(found) < 128 and ((found > 2.9) & (found < 3)).any() and ((found > 3) & (found < 3.1)).any()
+    assert split_thresholds(np.array([1.0, 2.0, 2.0, 5.0])) == [1.5, 3.5] and split_thresholds(np.ones(3)) == [0.0]
+
+
+def test_bootstrap_draws(spark):
+    drawn = spark.range(20000).select(times_drawn(123, 2, "id").alias("n")).agg(F.avg("n"), F.var_samp("n")).first()
+    assert drawn[0] == pytest.approx(1, abs=0.03) and drawn[1] == pytest.approx(1, abs=0.05)
