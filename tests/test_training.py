@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators import metrics as M
+from loanscope.operators import subtrees
 from loanscope.operators.model import fit_forest, predict, split_thresholds, times_drawn
 from loanscope.operators.neighbours import approx_neighbours, exact_neighbours
 from loanscope.operators.smote import smote
 from loanscope.operators.split import approx_split, holdout_quotas, sample_by_class, stratified_split
 from loanscope.plans import training as T
 from loanscope.schema import FEATURE_COLUMNS
+from loanscope.sources.sinks import load_model, save_model
 
 COLS = FEATURE_COLUMNS
 
@@ -222,6 +224,29 @@ def test_binned_forest_does_not_depend_on_partitions(spark):
     assert scored.where("prediction = status").count() > 0.97 * 6000
 
 
+def test_large_forest_is_fully_grown_in_bounded_parts(spark, tmp_path):
+    """Even labels without any pattern are told apart, by trees of which no process holds more than a part."""
+    df = spark.range(4000).select(F.col("id").alias("row_index"), *[F.floor(F.rand(i) * 100).alias(c) for i, c in enumerate(COLS)],
+                                  (F.rand(9) < 0.5).cast("int").alias("status")).checkpoint()
+    forest = fit_forest(df, plain_rows=0)
+    save_model(forest, str(tmp_path / "model"))
+    loaded = load_model(str(tmp_path / "model"), spark)
+    assert max(tree.totalNumNodes for tree in loaded.stages[2:]) <= 3 and loaded.below.count() <= 10
+    scored = predict(loaded, df.unionByName(df))
+    assert scored.count() == 8000 and scored.where("prediction = status").count() > 0.9 * 8000
+    assert scored.exceptAll(predict(forest, df.unionByName(df))).count() == 0
+
+
+def test_subtree_leaves_are_pure():
+    rng = np.random.default_rng(4)
+    x = np.unique(rng.integers(0, 128, (3000, 3)).astype(np.uint8), axis=0)
+    labels, weights, order = rng.integers(0, 3, len(x)), rng.integers(1, 5, len(x)), rng.permutation(len(x))
+    tree = subtrees.grow(x, labels, weights, 3, 2, [1])
+    assert (subtrees.shares_of(tree, x)[np.arange(len(x)), labels] == 1).all()
+    again = subtrees.grow(x[order], labels[order], weights[order], 3, 2, [1])
+    assert all((a == b).all() for a, b in zip(tree, again))
+
+
 def test_split_thresholds():
     """A frequent value gets a bin of its own; few values are all kept apart."""
     values = np.concatenate([np.full(5000, 3.0), np.linspace(0, 6, 5001)])
