@@ -11,6 +11,7 @@ count, amount count and sum) and the sort key of its last loan.
   row at or after that loan, so only such borrowers are recomputed from
   their stored history, and revised rows are written for the rows at or
   after the earliest new one.
+* In the first batch nobody has stored loans, so its rows are computed from it alone.
 
 The feature table is the latest revision of every row. Rows without a
 borrower id depend on nothing else and are written once.
@@ -26,7 +27,7 @@ from loanscope.functions.flags import missing_amount
 from loanscope.operators.features import (FEATURE_TABLE_COLUMNS, history_order_keys,
                                           loan_features, parsed_date)
 from loanscope.schema import LOAN_COLUMN_NAMES
-from loanscope.streaming.tables import BATCH_COL, has_batches, latest_by_key, read_batches, write_batch
+from loanscope.streaming.tables import BATCH_COL, has_batches, latest_by_key, latest_of_distinct, read_batches, write_batch
 
 
 def _key():
@@ -70,14 +71,13 @@ def start_feature_stream(spark: SparkSession, loans: DataFrame, history_store: s
         stored = read_batches(spark, history_store)
         new_rows = stored.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
         new_keyed = _order_keys(new_rows).where(F.col("id").isNotNull())
+        if not has_batches(spark, tails):
+            first = loan_features(new_rows, "default", as_of, keep=["row_key"])
+            write_batch(first.select("row_key", *FEATURE_TABLE_COLUMNS), revisions, batch_id, keys=["row_key"])
+            write_batch(_totals(new_keyed), tails, batch_id, keys=["id"])
+            return
         starts = new_keyed.groupBy("id").agg(F.min(_key()).alias("__from"))
-        if has_batches(spark, tails):
-            state = latest_by_key(spark, tails, ["id"], before=batch_id).join(starts.select("id"), "id",
-                                                             "left_semi")
-        else:
-            state = spark.createDataFrame([], "id long, n_dated long, n_amount long, "
-                                          "sum_amount double, last_key struct<__day:int,"
-                                          "__loan:long>")
+        state = latest_by_key(spark, tails, ["id"], before=batch_id).join(starts.select("id"), "id", "left_semi")
         plan = starts.join(state, "id", "left").withColumn(
             "__late", F.col("last_key").isNotNull() & (F.col("__from") < F.col("last_key")))
         in_order = plan.where(~F.col("__late"))
@@ -108,4 +108,4 @@ def start_feature_stream(spark: SparkSession, loans: DataFrame, history_store: s
 
 def current_features(spark: SparkSession, revisions: str) -> DataFrame:
     """The latest revision of every loan row."""
-    return latest_by_key(spark, revisions, ["row_key"]).select(*FEATURE_TABLE_COLUMNS)
+    return latest_of_distinct(spark, revisions, ["row_key"]).select(*FEATURE_TABLE_COLUMNS)

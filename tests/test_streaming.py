@@ -110,6 +110,12 @@ def test_feature_stream_revises_rows(spark, sf0001):
     assert_same_rows(got, exp)
 
 
+def test_first_batch_of_features_is_read_without_a_shuffle(spark, sf0001, tmp_path):
+    found = streams.stream_build_features(spark, sf0001, str(tmp_path))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found.toPandas(), loan_features(loans(spark, sf0001), "default", "2022-01-01").toPandas())
+
+
 def test_merge_stream_equals_batch_and_is_idempotent(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-merge-")
     src = os.path.join(work, "in")
