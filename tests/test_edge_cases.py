@@ -1,6 +1,7 @@
 """Hand-made loan rows pinning ties, missing values and both profiles."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanscope.operators.features import loan_features
 from loanscope.operators.lookup import lookup_elements
@@ -87,3 +88,14 @@ def test_hot_borrower_split_across_chunks(spark):
         total += r[23]
         expected[r[0]] = (i, round(total / (i + 1), 9))
     assert got == expected
+
+
+def test_iso_dates_are_read_without_a_slow_pattern_parser(spark):
+    from loanscope.functions.dates import parse_iso_date
+    expected = {"2020-02-29": "2020-02-29", " 2019-01-01 ": "2019-01-01", "0000-01-01": "0000-01-01", "9999-12-31": "9999-12-31",
+                "2019-02-29": None, "2019-13-01": None, "2019-01-01\n": None, "\t2019-01-01": None, "2019-1-1": None,
+                "2019-01-01T00": None, "19900517": None, "NA": None, "": None}
+    texts = spark.createDataFrame([(t,) for t in expected], "text string")
+    read = texts.select("text", parse_iso_date(F.col("text")).cast("string").alias("day"))
+    assert {r.text: r.day for r in read.collect()} == expected
+    assert "gettimestamp" not in read._jdf.queryExecution().optimizedPlan().toString().lower()
