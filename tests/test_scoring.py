@@ -150,3 +150,11 @@ def test_scored_month_ends(spark, sf0001, trained):
     assert {r[0] for r in scored.select("prediction").distinct().collect()} <= {0, 1}
     with pytest.raises(FileNotFoundError):
         S.score_month_ends(spark, sf0001, trained[0] + "-none")
+
+
+def test_loans_are_read_once_for_scores_after_a_merge(spark, sf0001, trained, monkeypatch):
+    path, _ = trained
+    written, write = [], S.write_table
+    monkeypatch.setattr(S, "write_table", lambda df, *a, **b: written.extend(df.inputFiles()) or write(df, *a, **b))
+    assert S.score_after_merge(spark, sf0001, path).count()
+    assert not [f for f in written if "loan_history" in f]
